@@ -19,7 +19,11 @@ from chirpstat.functions.text import hashtags_of
 from chirpstat.functions.windows import window_start
 from chirpstat.operators.ranking import global_rank, rank_within
 
-HASHTAG_ORDER = (F.col("count").desc(), F.col("hashtag").asc())
+
+
+def hashtag_order() -> list[Column]:
+    """Count descending, then hashtag ascending in code point order."""
+    return [F.col("count").desc(), F.col("hashtag").asc()]
 
 
 def occurrences(posts: DataFrame, window_seconds: int | None, text_col: str = "text",
@@ -60,7 +64,7 @@ def top_per_window(counts: DataFrame, k: int | None) -> DataFrame:
     Ranks are by count descending, then hashtag ascending in code point order,
     numbered without gaps.
     """
-    ranked = rank_within(counts, ["window_start"], HASHTAG_ORDER, k)
+    ranked = rank_within(counts, ["window_start"], hashtag_order(), k)
     return ranked.select("window_start", "rank", "hashtag", "count")
 
 
@@ -79,7 +83,7 @@ def top_totals(window_counts: DataFrame, k: int | None) -> DataFrame:
 
 def leaderboard(totals_df: DataFrame) -> DataFrame:
     """``hashtag, count, rank`` over all hashtags, ranked across the cluster."""
-    ranked = global_rank(totals_df.select("hashtag", "count"), HASHTAG_ORDER)
+    ranked = global_rank(totals_df.select("hashtag", "count"), hashtag_order())
     return ranked.select("hashtag", "count", "rank")
 
 
