@@ -27,13 +27,40 @@ def _entity_rows(entities: Sequence[Entity], value_cols: Sequence[str], value_na
                      for e, c in zip(entities, value_cols)])
 
 
-def per_post_counts(posts: DataFrame, entities: Sequence[Entity], text_col: str = "text") -> list:
+def per_post_counts(tokens_col: str, entities: Sequence[Entity]) -> list:
     """Columns: the post's token count and its mention count for each entity."""
-    toks = F.col("_toks")
+    toks = F.col(tokens_col)
     return [F.size(toks).alias("_tokens")] + [
         count_matching(toks, e.aliases).alias(f"_m{i}") for i, e in enumerate(entities)]
 
 
+def window_sums(posts: DataFrame, entities: Sequence[Entity], window_seconds: int | None,
+                text_col: str = "text", time_col: str = "ts") -> DataFrame:
+    """One row per window (or one row overall): token total and one mention sum per entity.
+
+    Columns ``_tokens, _m0 … _m{n-1}``, plus ``window_start`` when windowed.
+    This is the aggregation a stream keeps as state; ``unpivot_sums`` turns it
+    into one row per entity.
+    """
+    keys = []
+    if window_seconds is not None:
+        keys = [window_start(time_col, window_seconds).alias("window_start")]
+    base = posts.select(*keys, mention_tokens(text_col).alias("_toks"))
+    per_post = base.select(*[k for k in (["window_start"] if keys else [])], *per_post_counts("_toks", entities))
+    sums = [F.sum("_tokens").alias("_tokens")] + [F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(entities))]
+    grouped = per_post.groupBy("window_start") if keys else per_post.groupBy()
+    return grouped.agg(*sums)
+
+
+def unpivot_sums(sums: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Rows ``[window_start,] entity, mentions, other_tokens`` from ``window_sums``."""
+    keys = ["window_start"] if "window_start" in sums.columns else []
+    rows = sums.select(*keys, F.coalesce(F.col("_tokens"), F.lit(0)).alias("_tokens"),
+                       F.inline(_entity_rows(entities, [f"_m{i}" for i in range(len(entities))], "mentions")))
+    return rows.select(*keys, "entity", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"),
+                       (F.col("_tokens") - F.coalesce("mentions", F.lit(0))).cast("bigint").alias("other_tokens"))
+
+
 def count_per_window(posts: DataFrame, entities: Sequence[Entity], window_seconds: int,
                      text_col: str = "text", time_col: str = "ts") -> DataFrame:
     """``window_start, entity, mentions, other_tokens`` per window with posts and entity.
@@ -41,31 +68,16 @@ def count_per_window(posts: DataFrame, entities: Sequence[Entity], window_second
     ``mentions + other_tokens`` is the number of tokens in the window, empty
     tokens included.
     """
-    spark = posts.sparkSession
     if not entities:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    base = posts.select(window_start(time_col, window_seconds).alias("window_start"),
-                        mention_tokens(text_col).alias("_toks"))
-    per_post = base.select("window_start", *per_post_counts(base, entities))
-    sums = [F.sum("_tokens").alias("_tokens")] + [
-        F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(entities))]
-    per_window = per_post.groupBy("window_start").agg(*sums)
-    rows = per_window.select("window_start", "_tokens",
-                             F.inline(_entity_rows(entities, [f"_m{i}" for i in range(len(entities))],
-                                                   "mentions")))
-    return rows.select("window_start", "entity", "mentions",
-                       (F.col("_tokens") - F.col("mentions")).cast("bigint").alias("other_tokens"))
+        return posts.sparkSession.createDataFrame([], COUNT_SCHEMA)
+    return unpivot_sums(window_sums(posts, entities, window_seconds, text_col, time_col), entities)
 
 
 def total_per_entity(posts: DataFrame, entities: Sequence[Entity], text_col: str = "text") -> DataFrame:
     """Un-windowed ``entity, mentions``, every entity present (0 if never mentioned)."""
-    spark = posts.sparkSession
     if not entities:
-        return spark.createDataFrame([], "entity STRING, mentions BIGINT")
-    toks = mention_tokens(text_col)
-    per_post = posts.select(*[count_matching(toks, e.aliases).alias(f"_m{i}") for i, e in enumerate(entities)])
-    summed = per_post.agg(*[F.coalesce(F.sum(f"_m{i}"), F.lit(0)).alias(f"_m{i}") for i in range(len(entities))])
-    return summed.select(F.inline(_entity_rows(entities, [f"_m{i}" for i in range(len(entities))], "mentions")))
+        return posts.sparkSession.createDataFrame([], "entity STRING, mentions BIGINT")
+    return unpivot_sums(window_sums(posts, entities, None, text_col), entities).select("entity", "mentions")
 
 
 def buckets(counts: DataFrame) -> DataFrame:
