@@ -23,6 +23,13 @@ def window_start(ts: Column | str, seconds: int) -> Column:
     return F.window(t, duration(seconds)).start
 
 
+def window_of(ts: Column | str, seconds: int) -> Column:
+    """The ``window`` struct holding ``ts``; group on it (not on its start) so a
+    streaming aggregation can close windows with a watermark."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.window(t, duration(seconds))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since the epoch of a timestamp (windows start on whole seconds)."""
     t = F.col(ts) if isinstance(ts, str) else ts

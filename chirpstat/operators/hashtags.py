@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpstat.functions.text import hashtags_of
-from chirpstat.functions.windows import window_start
+from chirpstat.functions.windows import window_of, window_start
 from chirpstat.operators.ranking import global_rank, rank_within
 
 
-
 def hashtag_order() -> list[Column]:
     """Count descending, then hashtag ascending in code point order."""
     return [F.col("count").desc(), F.col("hashtag").asc()]
@@ -38,9 +37,11 @@ def occurrences(posts: DataFrame, window_seconds: int | None, text_col: str = "t
 def count_per_window(posts: DataFrame, window_seconds: int, text_col: str = "text",
                      time_col: str = "ts") -> DataFrame:
     """``window_start, hashtag, count`` for every window and hashtag that occurs."""
-    return (occurrences(posts, window_seconds, text_col, time_col)
-            .groupBy("window_start", "hashtag")
-            .agg(F.count(F.lit(1)).alias("count")))
+    occ = posts.select(window_of(time_col, window_seconds).alias("window"),
+                       F.explode(hashtags_of(text_col)).alias("hashtag"))
+    return (occ.groupBy("window", "hashtag")
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("window.start").alias("window_start"), "hashtag", "count"))
 
 
 def count_parsed_per_window(posts: DataFrame, window_seconds: int,
