@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpstat.session import materialize
+
 # Lines per ordering bucket. Arrival numbers are unique, so a bucket never holds
 # more than this many rows, whatever the skew of other columns.
 DEFAULT_BUCKET_LINES = 1 << 20
@@ -18,11 +20,13 @@ def late_lines(posts: DataFrame, delay_seconds: int, order_col: str = "line_no",
     among lines with a smaller arrival number, minus the delay. The running
     maximum is a distributed prefix scan: lines are cut into fixed ranges of
     arrival numbers, each range computes its own running maximum, and the
-    maxima of all earlier ranges (one row per range) are added on top.
+    maxima of all earlier ranges (one row per range) are added on top. The
+    narrow ``(line, time)`` projection is checkpointed once (runs a job), so
+    the input is parsed a single time.
     """
     bucket = F.floor(F.col(order_col) / F.lit(bucket_lines))
     within = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    x = (posts.select(order_col, time_col, bucket.alias("_b"))
+    x = (materialize(posts.select(order_col, time_col, bucket.alias("_b")))
          .withColumn("_local", F.max(time_col).over(within)))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (x.groupBy("_b").agg(F.max(time_col).alias("_bmax"))

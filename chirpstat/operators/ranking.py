@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpstat.session import materialize
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -27,14 +29,14 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
     Rows are range-partitioned and sorted on the order, numbered inside each
     partition, and shifted by the row count of all earlier partitions. The
-    order must be total (unique per row) so that the numbering is stable when a
-    lost partition is recomputed.
+    numbered rows are checkpointed once (runs a job), so the counts per
+    partition and the rows they shift come from the same computation.
     """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
-    ids = (ranged.withColumn("_mid", mid)
-           .withColumn("_part", F.shiftright("_mid", _PART_BITS))
-           .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_BITS)))
+    ids = materialize(ranged.withColumn("_mid", mid)
+                      .withColumn("_part", F.shiftright("_mid", _PART_BITS))
+                      .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _PART_BITS)))
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpstat.session import materialize
+
 
 def distinct_per_window(occurrences: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """``window_start, distinct_hashtags`` estimated with HyperLogLog++."""
@@ -52,8 +54,9 @@ def heavy_hitters(occurrences: DataFrame, support: float = 0.01, error: float =
     k = int(math.ceil(1.0 / error))
     summaries = occurrences.select("hashtag").mapInPandas(
         _misra_gries(k), "hashtag STRING, count BIGINT, total BIGINT")
-    merged = (summaries.groupBy("hashtag")
-              .agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
+    # At most k rows per partition: small, and checkpointed so the input is read once.
+    merged = materialize(summaries.groupBy("hashtag")
+                         .agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
     total = merged.where(F.col("hashtag").isNull()).agg(F.sum("total")).scalar()
     threshold = (support + error) / 2.0
     return (merged.where(F.col("hashtag").isNotNull() & (F.col("count") > total * F.lit(threshold)))

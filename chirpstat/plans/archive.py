@@ -15,7 +15,7 @@ from chirpstat.functions.windows import utc_date
 from chirpstat.operators import archive as A
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import mentions as M
-from chirpstat.session import fresh_dir
+from chirpstat.session import fresh_dir, materialize
 from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_archive, read_prior_totals
 
@@ -47,7 +47,7 @@ def archive_mention_evolution(spark: SparkSession, base: str, preset: str = "dai
     """Cumulative mentions per entity over the preset's first N windows from the earliest post."""
     p = load_preset(spark, base, preset)
     ents = load_entities(spark, base, p.entity_kind)
-    counts = M.count_per_window(_posts(spark, base), ents, p.window_seconds)
+    counts = materialize(M.count_per_window(_posts(spark, base), ents, p.window_seconds))
     grid = M.grid(counts, ents, p.window_seconds, first_n=p.windows_reported, through_n=True)
     return M.evolution(grid)
 

@@ -16,7 +16,7 @@ from chirpstat.functions.text import fold, mention_tokens, space_tokens, hashtag
 from chirpstat.functions.windows import window_start
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import ingest, keywords, lateness, mentions as M, sketches
-from chirpstat.session import fresh_dir
+from chirpstat.session import fresh_dir, materialize
 from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_feed
 
@@ -195,7 +195,7 @@ def late_lines(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) ->
 def _grid(spark: SparkSession, base: str, preset: str, first_n=None, through_n=False) -> DataFrame:
     p = load_preset(spark, base, preset)
     ents = load_entities(spark, base, p.entity_kind)
-    counts = M.count_per_window(feed_posts(spark, base), ents, p.window_seconds)
+    counts = materialize(M.count_per_window(feed_posts(spark, base), ents, p.window_seconds))
     return M.grid(counts, ents, p.window_seconds, first_n=first_n, through_n=through_n)
 
 
@@ -219,7 +219,7 @@ def merge_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_P
                          a: datetime | None = None, b: datetime | None = None) -> DataFrame:
     """Hashtag counts of windows ``a`` and ``b`` added (default: earliest two with hashtags)."""
     p = load_preset(spark, base, preset)
-    counts = H.count_per_window(feed_posts(spark, base), p.window_seconds)
+    counts = materialize(H.count_per_window(feed_posts(spark, base), p.window_seconds))
     if a is None or b is None:
         return H.merge_windows(counts)
     return H.merge_counts([counts.where(F.col("window_start") == F.lit(a)),
@@ -257,7 +257,7 @@ LATEST_MENTIONS_VIEW = "latest_window_mentions"
 def latest_window_mentions(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET,
                            view: str = LATEST_MENTIONS_VIEW) -> DataFrame:
     """The latest window's mention counts, published as a global temporary view."""
-    M.latest_window(preset_mentions(spark, base, preset)).createOrReplaceGlobalTempView(view)
+    M.latest_window(materialize(preset_mentions(spark, base, preset))).createOrReplaceGlobalTempView(view)
     return spark.table(f"global_temp.{view}")
 
 
@@ -282,7 +282,8 @@ def approx_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
 def approx_hashtag_window_counts(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """Per-window hashtag counts estimated from a count-min sketch per window."""
     p = load_preset(spark, base, preset)
-    return sketches.count_min_per_window(H.occurrences(feed_posts(spark, base), p.window_seconds))
+    occurrences = materialize(H.occurrences(feed_posts(spark, base), p.window_seconds))
+    return sketches.count_min_per_window(occurrences)
 
 
 def output_path(spark: SparkSession, name: str, out: str | None) -> str:
