@@ -22,11 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpstat.functions.posts import MALFORMED, VALID
 from chirpstat.functions.text import hashtags_of
-from chirpstat.functions.windows import epoch_seconds, window_start
+from chirpstat.functions.windows import utc_date, window_start
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import ingest, keywords
 from chirpstat.operators import mentions as M
-from chirpstat.operators.ranking import rank_within
 from chirpstat.session import fresh_dir
 from chirpstat.sources.settings import Entity, load_entities, load_preset
 from chirpstat.sources.tables import read_prior_totals, table_path
@@ -152,34 +151,40 @@ def stream_windowed_append(spark: SparkSession, base: str, preset: str = DEFAULT
 
 # ------------------------------------------------------------- rankings
 
-def _window_key(col: str = "window_start"):
-    return epoch_seconds(col).alias("window_key")
-
-
 def top_updater(counts_table: str, top_table: str, k: int | None):
     """``foreachBatch`` function keeping a per-window top-k table current.
 
     Counts only grow, so a window's new top-k lies within its previous top-k
-    and the rows this batch updated; only those are ranked, and only the
-    touched windows' partitions are replaced.
+    and the rows this batch updated; only those are ranked. The table is
+    partitioned by UTC date: each batch rewrites the dates it touched, with the
+    untouched windows of those dates carried over unchanged.
     """
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             write_batch(batch, counts_table, batch_id)
-            touched = batch.select(_window_key()).distinct()
+            updated = batch.select("window_start", "hashtag", "count")
+            touched = updated.select("window_start").distinct()
             if _exists(spark, top_table):
-                previous = (spark.read.parquet(top_table)
-                            .join(touched, "window_key", "left_semi")
+                dates = [r[0] for r in updated.select(utc_date("window_start")).distinct().collect()]
+                same_dates = (spark.read.parquet(top_table).where(F.col("window_date").isin(dates))
+                              .select("window_start", "rank", "hashtag", "count"))
+                same_dates.persist()
+                kept = same_dates.join(touched, "window_start", "left_anti")
+                previous = (same_dates.join(touched, "window_start", "left_semi")
                             .select("window_start", "hashtag", "count")
-                            .join(batch.select("window_start", "hashtag"), ["window_start", "hashtag"], "left_anti"))
-                candidates = previous.unionByName(batch.select("window_start", "hashtag", "count"))
+                            .join(updated, ["window_start", "hashtag"], "left_anti"))
+                candidates = previous.unionByName(updated)
             else:
-                candidates = batch.select("window_start", "hashtag", "count")
-            top = H.top_per_window(candidates, k).withColumn("window_key", epoch_seconds("window_start"))
-            (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_key").parquet(top_table))
+                same_dates, kept, candidates = None, None, updated
+            fresh = H.top_per_window(candidates, k)
+            rows = fresh if kept is None else kept.unionByName(fresh)
+            (rows.withColumn("window_date", utc_date("window_start"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("window_date").parquet(top_table))
+            if same_dates is not None:
+                same_dates.unpersist()
         finally:
             batch.unpersist()
     return update
