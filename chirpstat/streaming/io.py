@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 FEED_SCHEMA = "line_no BIGINT, arrived_at TIMESTAMP, value STRING"
 
@@ -62,31 +63,78 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", *
     df.write.mode("overwrite").options(**options).format(fmt).save(batch_path(root, batch_id))
 
 
-def keyed_upsert(root: str) -> Callable[[DataFrame, int], None]:
+SNAPSHOTS = "_compacted"
+DEFAULT_COMPACT_EVERY = 100
+
+
+def keyed_upsert(root: str, keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
+                 compact_every: int = DEFAULT_COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function storing each batch's updated rows under its batch id.
 
     The stored table is a log of keyed versions; ``read_keyed`` takes the
     newest version of every key, so rows emitted in update mode are upserted
-    and a replayed batch changes nothing.
+    and a replayed batch changes nothing. With ``keys`` and ``values`` given,
+    every ``compact_every`` batches the current state is also written as a
+    snapshot, and readers start from the newest snapshot instead of the whole log.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
+        if keys and values and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_keyed(batch.sparkSession, root, keys, values, batch_id)
     return upsert
 
 
+def compact_keyed(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str], upto: int) -> None:
+    """Write the state as of batch ``upto`` as a snapshot (idempotent per ``upto``)."""
+    state = read_keyed(spark, root, keys, values, upto=upto)
+    state.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
+
+
+def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    path = f"{root}/{SNAPSHOTS}"
+    if not _has_dir(path):
+        return None
+    try:
+        found = spark.read.parquet(path).select("upto")
+    except AnalysisException:
+        return None
+    if upto is not None:
+        found = found.where(F.col("upto") < upto)
+    return found.agg(F.max("upto")).first()[0]
+
+
 def read_keyed(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str],
-               schema: str | None = None) -> DataFrame:
-    """Newest value of every key in a keyed-upsert table."""
-    if not _has_data(root):
+               schema: str | None = None, upto: int | None = None) -> DataFrame:
+    """Newest value of every key in a keyed-upsert table (as of batch ``upto``, if given)."""
+    try:
+        log = spark.read.parquet(root) if _has_data(root) else None
+    except AnalysisException:
+        log = None
+    if log is None:
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(root)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    snap = _latest_snapshot(spark, root, upto)
+    if snap is not None:
+        log = log.where(F.col("batch_id") > snap).select(*keys, *values, "batch_id").unionByName(
+            spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={snap}").select(
+                *keys, *values, F.lit(snap).cast("int").alias("batch_id")))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _has_dir(path: str) -> bool:
+    """Local folders are checked directly; other file systems are tried by the reader."""
+    if "://" in path and not path.startswith("file:"):
+        return True
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return os.path.isdir(local)
+
+
 def _has_data(root: str) -> bool:
+    """Whether a local log folder holds a batch yet; other file systems are tried by the reader."""
     if "://" in root and not root.startswith("file:"):
         return True
     local = root[len("file:"):] if root.startswith("file:") else root

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.errors import AnalysisException
 
 from chirpstat.functions.posts import MALFORMED, VALID
 from chirpstat.functions.text import hashtags_of
@@ -29,8 +30,8 @@ from chirpstat.operators import mentions as M
 from chirpstat.session import fresh_dir
 from chirpstat.sources.settings import Entity, load_entities, load_preset
 from chirpstat.sources.tables import read_prior_totals, table_path
-from chirpstat.streaming.io import (batch_path, feed_stream, keyed_upsert, read_keyed, run, trigger_kwargs,
-                                    write_batch)
+from chirpstat.streaming.io import (DEFAULT_COMPACT_EVERY, batch_path, feed_stream, keyed_upsert, read_keyed,
+                                    run, trigger_kwargs, write_batch)
 
 DEFAULT_PRESET = "notebook"
 HASHTAG_COUNT_SCHEMA = "window_start TIMESTAMP, hashtag STRING, count BIGINT"
@@ -50,7 +51,8 @@ def _writer(df: DataFrame, name: str, checkpoint: str, bounded: bool, interval:
 
 def start_hashtag_counts(lines: DataFrame, table: str, checkpoint: str, window_seconds: int,
                          bounded: bool = False, interval: str = "1 second",
-                         watermark_seconds: int | None = None) -> StreamingQuery:
+                         watermark_seconds: int | None = None,
+                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Windowed hashtag counts upserted by ``(window_start, hashtag)`` after every batch.
 
     Without a watermark every late line still counts and window state is kept;
@@ -61,7 +63,7 @@ def start_hashtag_counts(lines: DataFrame, table: str, checkpoint: str, window_s
         posts = posts.withWatermark("ts", f"{watermark_seconds} seconds")
     counts = H.count_per_window(posts, window_seconds)
     return (_writer(counts, "hashtag_counts", checkpoint, bounded, interval, "update")
-            .foreachBatch(keyed_upsert(table)).start())
+            .foreachBatch(keyed_upsert(table, ["window_start", "hashtag"], ["count"], compact_every)).start())
 
 
 def read_hashtag_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -84,11 +86,11 @@ def stream_upsert_window_counts(spark: SparkSession, base: str, preset: str = DE
 
 
 def start_running_totals(lines: DataFrame, table: str, checkpoint: str, bounded: bool = False,
-                         interval: str = "1 second") -> StreamingQuery:
+                         interval: str = "1 second", compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Un-windowed hashtag totals kept as state, upserted by hashtag after every batch."""
     totals = H.count_all(ingest.valid_posts(lines))
     return (_writer(totals, "running_totals", checkpoint, bounded, interval, "update")
-            .foreachBatch(keyed_upsert(table)).start())
+            .foreachBatch(keyed_upsert(table, ["hashtag"], ["count"], compact_every)).start())
 
 
 def stream_running_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -473,8 +475,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" in local:
         try:
-            spark.read.parquet(path).limit(0).collect()
+            spark.read.parquet(path).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
     return os.path.exists(local)

@@ -83,3 +83,16 @@ def test_replayed_batch_changes_nothing(spark, scratch):
                                       f"{root}/counts", f"{root}/ck", p.window_seconds, bounded=True))
     assert_same_rows(jobs.read_hashtag_counts(spark, f"{root}/counts").collect(),
                      feed.hashtag_counts(spark, base).collect(), "replayed")
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    """Snapshots every two batches: reads start from the newest one and agree with batch counts."""
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "compact")
+    spool(spark, base, f"{root}/in", parts=7)
+    p = load_preset(spark, base, "notebook")
+    run(jobs.start_hashtag_counts(feed_stream(spark, f"{root}/in", 1), f"{root}/counts", f"{root}/ck",
+                                  p.window_seconds, bounded=True, compact_every=2))
+    assert sorted(os.listdir(f"{root}/counts/_compacted"))[-1] == "upto=6"
+    got = jobs.read_hashtag_counts(spark, f"{root}/counts").collect()
+    assert_same_rows(got, feed.hashtag_counts(spark, base).collect(), "compacted")
