@@ -247,9 +247,9 @@ def token_matches_long(posts: DataFrame, entities: Sequence[Entity], text_col: s
                        F.inline(matched), "token")
 
 
-def mentioned_entities(text_col: str, entities: Sequence[Entity]):
-    """Array of the names of the entities a post mentions at least once."""
-    toks = mention_tokens(text_col)
+def mentioned_entities(tokens_col: str, entities: Sequence[Entity]):
+    """Array of the names of the entities whose aliases occur in a token array column."""
+    toks = F.col(tokens_col)
 
     def mentions_of(aliases):
         return F.exists(toks, lambda t: token_matches(t, aliases))

@@ -243,10 +243,10 @@ def top_hashtag_totals(spark: SparkSession, base: str, preset: str = DEFAULT_PRE
 def hashtag_entity_cooccurrence(spark: SparkSession, base: str, kind: str = "party") -> DataFrame:
     """``entity, hashtag, count``: hashtag occurrences in posts mentioning each entity."""
     ents = load_entities(spark, base, kind)
-    posts = feed_posts(spark, base).select(
-        M.mentioned_entities("text", ents).alias("_ents"), hashtags_of("text").alias("_tags"))
-    pairs = (posts.where((F.size("_ents") > 0) & (F.size("_tags") > 0))
-             .select(F.explode("_ents").alias("entity"), "_tags")
+    tokens = feed_posts(spark, base).select(mention_tokens("text").alias("_toks"), hashtags_of("text").alias("_tags"))
+    posts = tokens.select(M.mentioned_entities("_toks", ents).alias("_ents"), "_tags")
+    # Exploding an empty array yields no row, so posts without a mention or a tag drop out here.
+    pairs = (posts.select(F.explode("_ents").alias("entity"), "_tags")
              .select("entity", F.explode("_tags").alias("hashtag")))
     return pairs.groupBy("entity", "hashtag").agg(F.count(F.lit(1)).alias("count"))
 

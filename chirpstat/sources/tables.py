@@ -23,14 +23,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing JSON is the costly step of every job. A large table has plenty of
+    splits and is left alone; a small one stored as a single row group would
+    be parsed by one task, so its rows are dealt round-robin to every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_feed(spark: SparkSession, base: str) -> DataFrame:
     """Raw feed lines: ``line_no``, ``arrived_at`` and the line ``value``."""
-    return read_table(spark, base, "feed_lines").select(*FEED_COLUMNS)
+    return spread(read_table(spark, base, "feed_lines").select(*FEED_COLUMNS))
 
 
 def read_archive(spark: SparkSession, base: str) -> DataFrame:
     """Stored post documents, one nested document per row."""
-    return read_table(spark, base, "tweets")
+    return spread(read_table(spark, base, "tweets"))
 
 
 def read_prior_totals(spark: SparkSession, base: str) -> DataFrame:
