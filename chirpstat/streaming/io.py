@@ -45,7 +45,19 @@ def text_feed_stream(spark: SparkSession, folder: str, line_sep: str = "\n") ->
     Lines are split on ``line_sep`` only, so a trailing carriage return stays
     part of its line.
     """
-    lines = spark.readStream.option("lineSep", line_sep).text(folder)
+    return line_stream(spark, "text", folder, lineSep=line_sep)
+
+
+def line_stream(spark: SparkSession, source_format: str = "text", path: str | None = None,
+                **options: str) -> DataFrame:
+    """Raw lines from any line source (``value``), with the processing time as arrival time.
+
+    ``source_format`` and ``options`` pick the source: a folder of text files by
+    default, or for example ``socket`` with ``host`` and ``port`` (one
+    connection, no replay after a restart, so not fault tolerant).
+    """
+    reader = spark.readStream.format(source_format).options(**options)
+    lines = reader.load(path) if path is not None else reader.load()
     return lines.select(F.current_timestamp().alias("arrived_at"), "value")
 
 
