@@ -32,19 +32,32 @@ def posts(documents: DataFrame, columns: Sequence[str] = ("ts", "text", "followe
     a ``max_by`` aggregation, combined inside each task before the shuffle, and
     only the requested columns travel through it.
     """
-    fields = _fields()
-    cols = list(columns)
-    if "ts" not in cols:
-        cols = ["ts", *cols]
-    docs = documents.select("id", "_id", *[fields[c].alias(c) for c in cols])
-    kept = docs.where(F.col("text").isNotNull() & F.col("ts").isNotNull())
-    best = kept.groupBy("id").agg(F.max_by(F.struct(*cols), F.col("_id")).alias("_doc"))
-    out = best.select("id", *[F.col(f"_doc.{c}").alias(c) for c in cols])
+    cols = [c for c in columns if c != "ts"]
+    out = posts_with(documents, {c: F.col(c) for c in cols}, sources=cols)
     if "hashtags" in cols:
         out = out.withColumn("has_hashtag", F.coalesce(F.size("hashtags") > 0, F.lit(False)))
     return out
 
 
+def posts_with(documents: DataFrame, derived: dict[str, Column], sources: Sequence[str] = ("text",)) -> DataFrame:
+    """One row per post ``id``: ``id, ts`` and columns derived from each document.
+
+    ``derived`` expressions read the document fields named in ``sources``
+    (``text``, ``full_text``, ``followers``, ``hashtags``) and are computed
+    per document before the copies are resolved, so the shuffle that picks the
+    greatest ``_id`` moves only what the analysis needs (a hashtag array or a
+    few counts) instead of whole texts.
+    """
+    fields = _fields()
+    needed = ["ts", "text", *[c for c in sources if c not in ("ts", "text")]]
+    docs = documents.select("id", "_id", *[fields[c].alias(c) for c in needed])
+    kept = docs.where(F.col("text").isNotNull() & F.col("ts").isNotNull())
+    names = list(derived)
+    values = kept.select("id", "_id", "ts", *[expr.alias(n) for n, expr in derived.items()])
+    best = values.groupBy("id").agg(F.max_by(F.struct("ts", *names), F.col("_id")).alias("_doc"))
+    return best.select("id", F.col("_doc.ts").alias("ts"), *[F.col(f"_doc.{n}").alias(n) for n in names])
+
+
 def lost_hashtags(archive_posts: DataFrame) -> DataFrame:
     """``hashtag, lost, posts``: occurrences in the full text beyond the cut text.
 

@@ -35,6 +35,24 @@ def per_post_counts(tokens_col: str, entities: Sequence[Entity]) -> list:
         count_matching(toks, e.aliases).alias(f"_m{i}") for i, e in enumerate(entities)]
 
 
+def post_counts(posts: DataFrame, entities: Sequence[Entity], text_col: str = "text",
+                keep: Sequence[str] = ("ts",)) -> DataFrame:
+    """Per post: the ``keep`` columns, its token count ``_tokens`` and ``_m{i}`` per entity."""
+    base = posts.select(*keep, mention_tokens(text_col).alias("_toks"))
+    return base.select(*keep, *per_post_counts("_toks", entities))
+
+
+def sum_counts(per_post: DataFrame, entities: Sequence[Entity], window_seconds: int | None,
+               time_col: str = "ts") -> DataFrame:
+    """Sums of ``post_counts`` per window (or overall): ``[window_start,] _tokens, _m0 …``."""
+    sums = [F.sum("_tokens").alias("_tokens")] + [F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(entities))]
+    if window_seconds is None:
+        return per_post.groupBy().agg(*sums)
+    keyed = per_post.select(window_start(time_col, window_seconds).alias("window_start"), "_tokens",
+                            *[f"_m{i}" for i in range(len(entities))])
+    return keyed.groupBy("window_start").agg(*sums)
+
+
 def window_sums(posts: DataFrame, entities: Sequence[Entity], window_seconds: int | None,
                 text_col: str = "text", time_col: str = "ts") -> DataFrame:
     """One row per window (or one row overall): token total and one mention sum per entity.
@@ -43,14 +61,8 @@ def window_sums(posts: DataFrame, entities: Sequence[Entity], window_seconds: in
     This is the aggregation a stream keeps as state; ``unpivot_sums`` turns it
     into one row per entity.
     """
-    keys = []
-    if window_seconds is not None:
-        keys = [window_start(time_col, window_seconds).alias("window_start")]
-    base = posts.select(*keys, mention_tokens(text_col).alias("_toks"))
-    per_post = base.select(*[k for k in (["window_start"] if keys else [])], *per_post_counts("_toks", entities))
-    sums = [F.sum("_tokens").alias("_tokens")] + [F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(entities))]
-    grouped = per_post.groupBy("window_start") if keys else per_post.groupBy()
-    return grouped.agg(*sums)
+    keep = [time_col] if window_seconds is not None else []
+    return sum_counts(post_counts(posts, entities, text_col, keep), entities, window_seconds, time_col)
 
 
 def unpivot_sums(sums: DataFrame, entities: Sequence[Entity]) -> DataFrame:

@@ -11,6 +11,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpstat.functions.text import count_matching, hashtags_of, mention_tokens
 from chirpstat.functions.windows import utc_date
 from chirpstat.operators import archive as A
 from chirpstat.operators import hashtags as H
@@ -31,23 +32,49 @@ def _posts(spark: SparkSession, base: str, columns=("text",)) -> DataFrame:
     return A.posts(read_archive(spark, base), columns)
 
 
+def _hashtag_counts(spark: SparkSession, base: str, window_seconds: int, text: str = "text") -> DataFrame:
+    """Window counts with each document's hashtags extracted before copies are resolved."""
+    sources = ("text", "full_text") if text != "text" else ("text",)
+    tags = hashtags_of(F.coalesce("full_text", "text") if text != "text" else F.col("text"))
+    posts = A.posts_with(read_archive(spark, base), {"_tags": tags}, sources=sources)
+    return H.count_parsed_per_window(posts, window_seconds, tags_col="_tags")
+
+
+def _mention_counts(spark: SparkSession, base: str, window_seconds: int, kind: str) -> DataFrame:
+    """Window mention counts with each document's counts computed before copies are resolved."""
+    ents = load_entities(spark, base, kind)
+    if not ents or len(ents) > M.WIDE_ENTITY_LIMIT:
+        return M.count_per_window(_posts(spark, base), ents, window_seconds)
+    docs = A.posts_with(read_archive(spark, base), _count_columns(ents))
+    return M.unpivot_sums(M.sum_counts(docs, ents, window_seconds), ents)
+
+
+def _count_columns(ents) -> dict:
+    """Token count and per-entity mention counts of a document's text."""
+    toks = mention_tokens("text")
+    counts = {"_tokens": F.size(toks)}
+    for i, e in enumerate(ents):
+        counts[f"_m{i}"] = count_matching(toks, e.aliases)
+    return counts
+
+
 def archive_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """Hashtag counts per window over the whole archive (raw-token rule)."""
     p = load_preset(spark, base, preset)
-    return H.count_per_window(_posts(spark, base), p.window_seconds)
+    return _hashtag_counts(spark, base, p.window_seconds)
 
 
 def archive_party_mentions(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """Mention counts per window for the preset's entity kind, over the archive."""
     p = load_preset(spark, base, preset)
-    return M.count_per_window(_posts(spark, base), load_entities(spark, base, p.entity_kind), p.window_seconds)
+    return _mention_counts(spark, base, p.window_seconds, p.entity_kind)
 
 
 def archive_mention_evolution(spark: SparkSession, base: str, preset: str = "daily") -> DataFrame:
     """Cumulative mentions per entity over the preset's first N windows from the earliest post."""
     p = load_preset(spark, base, preset)
     ents = load_entities(spark, base, p.entity_kind)
-    counts = materialize(M.count_per_window(_posts(spark, base), ents, p.window_seconds))
+    counts = materialize(_mention_counts(spark, base, p.window_seconds, p.entity_kind))
     grid = M.grid(counts, ents, p.window_seconds, first_n=p.windows_reported, through_n=True)
     return M.evolution(grid)
 
@@ -61,9 +88,7 @@ def parsed_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_
 def full_text_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """Hashtag counts per window over the full text of cut posts."""
     p = load_preset(spark, base, preset)
-    posts = _posts(spark, base, ("text", "full_text")).withColumn(
-        "_full", F.coalesce("full_text", "text"))
-    return H.count_per_window(posts, p.window_seconds, text_col="_full")
+    return _hashtag_counts(spark, base, p.window_seconds, text="full_text")
 
 
 def lost_extended_hashtags(spark: SparkSession, base: str) -> DataFrame:
