@@ -96,3 +96,38 @@ def test_compacted_log_reads_the_same(spark, scratch):
     assert sorted(os.listdir(f"{root}/counts/_compacted"))[-1] == "upto=6"
     got = jobs.read_hashtag_counts(spark, f"{root}/counts").collect()
     assert_same_rows(got, feed.hashtag_counts(spark, base).collect(), "compacted")
+
+
+def test_latest_window_publisher_over_many_batches(spark, scratch):
+    from chirpstat.plans import feed_sql as S
+    from conftest import duck_for
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "latest")
+    spool(spark, base, f"{root}/in", parts=6)
+    p = load_preset(spark, base, "notebook")
+    run(jobs.start_latest_window(feed_stream(spark, f"{root}/in", 1), f"{root}/latest", f"{root}/ck",
+                                 p.window_seconds, view="latest_many", bounded=True))
+    got = spark.sql("SELECT window_start, hashtag, count FROM global_temp.latest_many").collect()
+    assert_same_rows(got, duck_for(base).execute(S.LATEST_WINDOW_SQL).fetchall(), "latest window")
+
+
+def test_ingest_and_relay_across_a_restart(spark, scratch):
+    from chirpstat.plans import feed_sql as S
+    from conftest import duck_for
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "ingest")
+    spool(spark, base, f"{root}/in", parts=4, last=2)
+    for _ in range(2):
+        run(jobs.start_ingest(feed_stream(spark, f"{root}/in", 1), f"{root}/posts", f"{root}/quarantine",
+                              f"{root}/ck", bounded=True))
+        run(jobs.start_relay(feed_stream(spark, f"{root}/in", 1), f"{root}/relay", f"{root}/relayed",
+                             f"{root}/ck2", bounded=True))
+        spool(spark, base, f"{root}/in", parts=4, first=2)
+    posts = spark.read.parquet(f"{root}/posts").select("line_no", "status", "id", "ts", "text")
+    rejects = spark.read.parquet(f"{root}/quarantine").select("line_no", "status", "id", "ts")
+    got = posts.unionByName(rejects, allowMissingColumns=True).collect()
+    assert_same_rows(got, duck_for(base).execute(S.FEED_INGEST_SQL).fetchall(), "ingest")
+    relayed = spark.read.parquet(f"{root}/relayed").select("line_no", "value").collect()
+    assert_same_rows(relayed, duck_for(base).execute(S.FEED_RELAY_SQL).fetchall(), "relay")
+    texts = spark.read.option("lineSep", "\n").text(f"{root}/relay").count()
+    assert texts == len(relayed)
