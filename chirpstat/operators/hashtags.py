@@ -115,3 +115,20 @@ def merge_windows(window_counts: DataFrame, starts: DataFrame | None = None) ->
     # At most two rows: a bounded broadcast.
     picked = window_counts.join(F.broadcast(starts), "window_start", "left_semi")
     return merge_counts([picked])
+
+
+def trend(window_counts: DataFrame, window_seconds: int) -> DataFrame:
+    """``window_start, hashtag, count, previous_count, change`` against the window before.
+
+    The previous window is the one ``window_seconds`` earlier, whether or not
+    it had posts (0 when the hashtag did not occur there). It is found by an
+    equi-join on the shifted window start, so no group is ever gathered into
+    one task.
+    """
+    shifted = window_counts.select(
+        (F.col("window_start") + F.make_dt_interval(secs=F.lit(window_seconds))).alias("window_start"),
+        "hashtag", F.col("count").alias("previous_count"))
+    joined = window_counts.join(shifted, ["window_start", "hashtag"], "left")
+    previous = F.coalesce("previous_count", F.lit(0)).cast("bigint")
+    return joined.select("window_start", "hashtag", "count", previous.alias("previous_count"),
+                         (F.col("count") - previous).cast("bigint").alias("change"))

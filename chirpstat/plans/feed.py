@@ -226,6 +226,13 @@ def merge_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_P
                            counts.where(F.col("window_start") == F.lit(b))])
 
 
+def hashtag_trend(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Each window's hashtag counts next to the previous window's, to spot sudden rises."""
+    p = load_preset(spark, base, preset)
+    counts = materialize(H.count_per_window(feed_posts(spark, base), p.window_seconds))
+    return H.trend(counts, p.window_seconds)
+
+
 def hashtag_leaderboard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """``hashtag, count, rank`` over all posts; written to ``out`` and read back."""
     out = out or fresh_dir(spark, "hashtag_leaderboard")

@@ -243,6 +243,12 @@ firsts AS (SELECT DISTINCT window_start FROM counts ORDER BY window_start LIMIT
 SELECT hashtag, sum(count)::BIGINT AS count FROM counts WHERE window_start IN (SELECT window_start FROM firsts)
 GROUP BY hashtag""")
 
+HASHTAG_TREND_SQL = with_feed(f""", {_hashtag_counts()}
+SELECT c.window_start, c.hashtag, c.count, coalesce(p.count, 0)::BIGINT AS previous_count,
+       (c.count - coalesce(p.count, 0))::BIGINT AS change
+FROM counts c LEFT JOIN counts p ON p.hashtag = c.hashtag
+  AND p.window_start = c.window_start - to_seconds((SELECT window_seconds FROM run_presets WHERE preset = 'notebook'))""")
+
 LATE_LINES_SQL = with_feed("""
 SELECT line_no, ts, (epoch_us(seen) - epoch_us(ts)) / 1e6 AS lag_seconds
 FROM (SELECT line_no, ts, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen

@@ -38,6 +38,7 @@ CASES = {
     "mention_matrix": (feed.mention_matrix, S.MENTION_MATRIX_SQL),
     "merge_hashtag_counts": (feed.merge_hashtag_counts, S.MERGE_HASHTAG_COUNTS_SQL),
     "hashtag_leaderboard": (feed.hashtag_leaderboard, S.HASHTAG_LEADERBOARD_SQL),
+    "hashtag_trend": (feed.hashtag_trend, S.HASHTAG_TREND_SQL),
     "top_hashtag_totals": (feed.top_hashtag_totals, S.TOP_HASHTAG_TOTALS_SQL),
     "hashtag_entity_cooccurrence": (feed.hashtag_entity_cooccurrence, S.HASHTAG_ENTITY_COOCCURRENCE_SQL),
     "latest_window_mentions": (feed.latest_window_mentions, S.LATEST_WINDOW_MENTIONS_SQL),
