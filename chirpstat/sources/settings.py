@@ -58,9 +58,23 @@ def preset_from_table(presets: DataFrame, name: str) -> Preset:
                   keywords=tuple(r["keywords"]), watermark_seconds=int(r["watermark_seconds"]))
 
 
-def load_preset(spark: SparkSession, base: str, name: str) -> Preset:
+# Settings already read, per session, folder and key. Both tables are small
+# dimension tables that change between runs, not during one; ``refresh=True``
+# reads them again.
+_READ: dict[tuple, object] = {}
+
+
+def _cached(spark: SparkSession, key: tuple, refresh: bool, read):
+    full = (id(spark), *key)
+    if refresh or full not in _READ:
+        _READ[full] = read()
+    return _READ[full]
+
+
+def load_preset(spark: SparkSession, base: str, name: str, refresh: bool = False) -> Preset:
     """Read the preset ``name`` from the ``run_presets`` table under ``base``."""
-    return preset_from_table(read_table(spark, base, "run_presets"), name)
+    return _cached(spark, ("preset", base, name), refresh,
+                   lambda: preset_from_table(read_table(spark, base, "run_presets"), name))
 
 
 def entities_from_table(entities: DataFrame, kind: str | None = None) -> list[Entity]:
@@ -74,6 +88,7 @@ def entities_from_table(entities: DataFrame, kind: str | None = None) -> list[En
     return [Entity(r["entity"], r["kind"], tuple(r["aliases"]), r["label"]) for r in rows]
 
 
-def load_entities(spark: SparkSession, base: str, kind: str | None = None) -> list[Entity]:
+def load_entities(spark: SparkSession, base: str, kind: str | None = None, refresh: bool = False) -> list[Entity]:
     """Read the tracked entities (of one kind, if given) under ``base``."""
-    return entities_from_table(read_table(spark, base, "watch_entities"), kind)
+    return list(_cached(spark, ("entities", base, kind), refresh,
+                        lambda: entities_from_table(read_table(spark, base, "watch_entities"), kind)))
