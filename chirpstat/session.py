@@ -14,12 +14,18 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 _LOCAL_WORK_DIRS: dict[int, str] = {}
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "chirpstat", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time; timestamps are shown in UTC so windows read the same everywhere.
+    ``rocksdb_state`` keeps streaming state in RocksDB instead of the JVM heap,
+    for streams whose keys (hashtags × windows) outgrow executor memory. Set the
+    shuffle partitions before a stream's first checkpoint: they are fixed there.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +38,8 @@ def build_session(app_name: str = "chirpstat", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return builder.getOrCreate()
 
 

@@ -52,16 +52,20 @@ def _writer(df: DataFrame, name: str, checkpoint: str, bounded: bool, interval:
 def start_hashtag_counts(lines: DataFrame, table: str, checkpoint: str, window_seconds: int,
                          bounded: bool = False, interval: str = "1 second",
                          watermark_seconds: int | None = None,
-                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
+                         compact_every: int = DEFAULT_COMPACT_EVERY,
+                         arrival_time: bool = False) -> StreamingQuery:
     """Windowed hashtag counts upserted by ``(window_start, hashtag)`` after every batch.
 
     Without a watermark every late line still counts and window state is kept;
     with one, state older than the watermark is dropped along with later lines.
+    ``arrival_time`` windows lines by when they arrived instead of when they
+    were posted; a line without an event time then still counts.
     """
-    posts = ingest.valid_posts(lines)
+    posts = ingest.posts_by_arrival(lines) if arrival_time else ingest.valid_posts(lines)
+    time_col = "arrived_at" if arrival_time else "ts"
     if watermark_seconds is not None:
-        posts = posts.withWatermark("ts", f"{watermark_seconds} seconds")
-    counts = H.count_per_window(posts, window_seconds)
+        posts = posts.withWatermark(time_col, f"{watermark_seconds} seconds")
+    counts = H.count_per_window(posts, window_seconds, time_col=time_col)
     return (_writer(counts, "hashtag_counts", checkpoint, bounded, interval, "update")
             .foreachBatch(keyed_upsert(table, ["window_start", "hashtag"], ["count"], compact_every)).start())
 

@@ -131,3 +131,13 @@ def test_ingest_and_relay_across_a_restart(spark, scratch):
     assert_same_rows(relayed, duck_for(base).execute(S.FEED_RELAY_SQL).fetchall(), "relay")
     texts = spark.read.option("lineSep", "\n").text(f"{root}/relay").count()
     assert texts == len(relayed)
+
+
+def test_arrival_time_stream_equals_batch(spark, scratch):
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "arrival")
+    spool(spark, base, f"{root}/in", parts=3)
+    run(jobs.start_hashtag_counts(feed_stream(spark, f"{root}/in", 1), f"{root}/counts", f"{root}/ck", 300,
+                                  bounded=True, arrival_time=True))
+    assert_same_rows(jobs.read_hashtag_counts(spark, f"{root}/counts").collect(),
+                     feed.arrival_time_hashtag_counts(spark, base).collect(), "arrival time")
