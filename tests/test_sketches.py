@@ -33,6 +33,7 @@ def test_heavy_hitters_bounds(spark, scale):
 
 def test_heavy_hitters_with_summaries_forced_to_shrink(spark):
     """Many partitions and few counters: the merge still keeps the hot key (skewed data)."""
+    # Hashtags made up for the test: one hot key, a long tail of singletons, two middling keys.
     rows = [("#hot",)] * 3000 + [(f"#t{i}",) for i in range(6000)] + [("#warm",)] * 400 + [("#cold",)] * 150
     occ = spark.createDataFrame(rows, "hashtag STRING").repartition(16)
     got = {r.hashtag: r["count"] for r in sketches.heavy_hitters(occ, support=0.05, error=0.01).collect()}

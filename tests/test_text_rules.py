@@ -117,3 +117,10 @@ def test_projection_flag_never_null(spark, classified):
 def test_dictionary_rows_are_plain_values():
     e = Entity("ur", "party", ("ur", "zubiria"), "UR")
     assert e.aliases[0] == e.entity
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from chirpstat.__main__ import available_jobs, main
+    assert {"hashtag_counts", "party_mentions", "stream_hashtag_counts", "script_receiver"} <= set(available_jobs())
+    assert main(["list"]) == 0
+    assert "top_hashtags" in capsys.readouterr().out
