@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstat.functions.text import fold, mention_tokens, space_tokens, hashtags_of
+from chirpstat.functions.posts import VALID
+from chirpstat.functions.text import fold, hashtags_of, mention_tokens, space_tokens
 from chirpstat.functions.windows import window_start
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import ingest, keywords, lateness, mentions as M, sketches
@@ -28,9 +29,18 @@ def feed_posts(spark: SparkSession, base: str) -> DataFrame:
     return ingest.valid_posts(read_feed(spark, base))
 
 
-def validate_records(spark: SparkSession, base: str) -> DataFrame:
-    """``line_no, status`` for every feed line."""
-    return ingest.classify_lines(read_feed(spark, base)).select("line_no", "status")
+def validate_records(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """``line_no, status`` for every feed line; rejected lines kept in a quarantine table.
+
+    The rejected lines, with their raw value and reason, are written to
+    ``quarantine`` (default: a fresh folder under the work folder) before the
+    statuses are returned.
+    """
+    classified = materialize(ingest.classify_lines(read_feed(spark, base))
+                             .select("line_no", "arrived_at", "value", "status"))
+    classified.where(F.col("status") != VALID).write.mode("overwrite").parquet(
+        quarantine or fresh_dir(spark, "quarantine"))
+    return classified.select("line_no", "status")
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:

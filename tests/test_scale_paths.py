@@ -98,3 +98,12 @@ def test_console_preview_keeps_first_rows_per_batch(spark):
     shown = jobs.stream_console_preview(spark, base).collect()
     assert 0 < len(shown) <= 10
     assert [r.line_no for r in shown] == sorted(r.line_no for r in shown)
+
+
+def test_validate_records_keeps_a_quarantine(spark, scratch):
+    base = data_dir("sf0.01")
+    out = os.path.join(scratch, "quarantine")
+    statuses = feed.validate_records(spark, base, quarantine=out)
+    rejected = spark.read.parquet(out)
+    assert rejected.count() == statuses.where(F.col("status") != "valid").count() > 0
+    assert set(rejected.columns) >= {"line_no", "value", "status"}
