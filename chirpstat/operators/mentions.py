@@ -2,9 +2,11 @@
 
 A mention is a normalised token (see ``functions.text.mention_tokens``) that
 contains one of an entity's aliases; it counts once per entity however many
-aliases it contains. Counting never explodes tokens: each post gets one count
-column per entity, and one aggregation per window sums them, so the shuffle
-carries one row per window and task whatever the data volume or skew.
+aliases it contains. For dictionaries of up to a few hundred entities the
+counter never explodes tokens: each post gets one count column per entity, and
+one aggregation per window sums them, so the shuffle carries one row per window
+and task whatever the data volume or skew. Larger dictionaries are counted by
+matching each distinct token once (``count_per_window_by_token``).
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpstat.functions.text import count_matching, mention_tokens, token_matches
-from chirpstat.functions.windows import epoch_seconds, window_start
+from chirpstat.functions.windows import epoch_seconds, window_of, window_start
 from chirpstat.session import materialize
 from chirpstat.sources.settings import Entity
 
@@ -48,9 +50,10 @@ def sum_counts(per_post: DataFrame, entities: Sequence[Entity], window_seconds:
     sums = [F.sum("_tokens").alias("_tokens")] + [F.sum(f"_m{i}").alias(f"_m{i}") for i in range(len(entities))]
     if window_seconds is None:
         return per_post.groupBy().agg(*sums)
-    keyed = per_post.select(window_start(time_col, window_seconds).alias("window_start"), "_tokens",
+    keyed = per_post.select(window_of(time_col, window_seconds).alias("window"), "_tokens",
                             *[f"_m{i}" for i in range(len(entities))])
-    return keyed.groupBy("window_start").agg(*sums)
+    summed = keyed.groupBy("window").agg(*sums)
+    return summed.select(F.col("window.start").alias("window_start"), *[c for c in summed.columns if c != "window"])
 
 
 def window_sums(posts: DataFrame, entities: Sequence[Entity], window_seconds: int | None,
