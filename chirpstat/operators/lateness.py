@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chirpstat.functions.windows import window_start
 from chirpstat.session import materialize
 
 # Lines per ordering bucket. Arrival numbers are unique, so a bucket never holds
@@ -12,26 +13,52 @@ from chirpstat.session import materialize
 DEFAULT_BUCKET_LINES = 1 << 20
 
 
-def late_lines(posts: DataFrame, delay_seconds: int, order_col: str = "line_no", time_col: str = "ts",
-               bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
-    """``line_no, ts, lag_seconds`` of every line later than the watermark.
+def watermark_lag(posts: DataFrame, order_col: str = "line_no", time_col: str = "ts",
+                  bucket_lines: int = DEFAULT_BUCKET_LINES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every line with ``seen``: the greatest event time among lines with a smaller arrival number.
 
-    A line is late when its event time is earlier than the greatest event time
-    among lines with a smaller arrival number, minus the delay. The running
-    maximum is a distributed prefix scan: lines are cut into fixed ranges of
-    arrival numbers, each range computes its own running maximum, and the
-    maxima of all earlier ranges (one row per range) are added on top. The
-    narrow ``(line, time)`` projection is checkpointed once (runs a job), so
-    the input is parsed a single time.
+    The running maximum is a distributed prefix scan: lines are cut into fixed
+    ranges of arrival numbers, each range computes its own running maximum, and
+    the maxima of all earlier ranges (one row per range) are added on top. The
+    narrow projection is checkpointed once (runs a job), so the input is parsed
+    a single time.
     """
     bucket = F.floor(F.col(order_col) / F.lit(bucket_lines))
     within = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    x = (materialize(posts.select(order_col, time_col, bucket.alias("_b")))
+    x = (materialize(posts.select(order_col, time_col, *keep, bucket.alias("_b")))
          .withColumn("_local", F.max(time_col).over(within)))
     earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (x.groupBy("_b").agg(F.max(time_col).alias("_bmax"))
              .select("_b", F.max("_bmax").over(earlier).alias("_prior")))
-    seen = x.join(prior, "_b").withColumn("_seen", F.greatest("_local", "_prior"))
-    late = seen.where(F.col(time_col) < F.col("_seen") - F.make_dt_interval(secs=F.lit(delay_seconds)))
-    lag = (F.unix_micros("_seen") - F.unix_micros(time_col)).cast("double") / F.lit(1_000_000.0)
-    return late.select(order_col, time_col, lag.alias("lag_seconds"))
+    return (x.join(prior, "_b")
+            .select(order_col, time_col, *keep, F.greatest("_local", "_prior").alias("seen")))
+
+
+def is_late(delay_seconds: int, time_col: str = "ts") -> Column:
+    """Whether a line from ``watermark_lag`` falls behind the watermark (never null)."""
+    behind = F.col(time_col) < F.col("seen") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return F.coalesce(behind, F.lit(False))
+
+
+def late_lines(posts: DataFrame, delay_seconds: int, order_col: str = "line_no", time_col: str = "ts",
+               bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """``line_no, ts, lag_seconds`` of every line later than the watermark.
+
+    A line is late when its event time is earlier than the greatest event time
+    among lines with a smaller arrival number, minus the delay.
+    """
+    seen = watermark_lag(posts, order_col, time_col, bucket_lines)
+    lag = (F.unix_micros("seen") - F.unix_micros(time_col)).cast("double") / F.lit(1_000_000.0)
+    return seen.where(is_late(delay_seconds, time_col)).select(order_col, time_col, lag.alias("lag_seconds"))
+
+
+def late_rate(posts: DataFrame, delay_seconds: int, window_seconds: int, arrival_col: str = "arrived_at",
+              order_col: str = "line_no", time_col: str = "ts",
+              bucket_lines: int = DEFAULT_BUCKET_LINES) -> DataFrame:
+    """``window_start, lines, late_lines, late_share`` per window of arrival time."""
+    seen = watermark_lag(posts, order_col, time_col, bucket_lines, keep=(arrival_col,))
+    flagged = seen.select(window_start(arrival_col, window_seconds).alias("window_start"),
+                          is_late(delay_seconds, time_col).cast("int").alias("_late"))
+    counted = flagged.groupBy("window_start").agg(F.count(F.lit(1)).alias("lines"),
+                                                  F.sum("_late").cast("bigint").alias("late_lines"))
+    return counted.withColumn("late_share", F.col("late_lines").cast("double") / F.col("lines").cast("double"))

@@ -202,6 +202,12 @@ def late_lines(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) ->
     return lateness.late_lines(feed_posts(spark, base), p.watermark_seconds)
 
 
+def late_line_rate(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Per window of arrival time: valid lines, those the watermark would drop, and their share."""
+    p = load_preset(spark, base, preset)
+    return lateness.late_rate(feed_posts(spark, base), p.watermark_seconds, p.window_seconds)
+
+
 def _grid(spark: SparkSession, base: str, preset: str, first_n=None, through_n=False) -> DataFrame:
     p = load_preset(spark, base, preset)
     ents = load_entities(spark, base, p.entity_kind)

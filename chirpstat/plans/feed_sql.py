@@ -256,6 +256,17 @@ FROM (SELECT line_no, ts, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED
 WHERE ts < seen - to_seconds((SELECT watermark_seconds FROM run_presets WHERE preset = 'notebook'))""")
 
 
+LATE_LINE_RATE_SQL = with_feed(f"""
+SELECT {window_sql("timezone('UTC', arrived_at)", 'notebook')} AS window_start, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE late)::BIGINT AS late_lines,
+       (count(*) FILTER (WHERE late))::DOUBLE / count(*) AS late_share
+FROM (SELECT arrived_at, coalesce(ts < max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                                  - to_seconds((SELECT watermark_seconds FROM run_presets WHERE preset = 'notebook')),
+                                  false) AS late
+      FROM posts)
+GROUP BY ALL""")
+
+
 def _grid(n_sql: str | None) -> str:
     limit = "" if n_sql is None else f"WHERE window_no <= {n_sql}"
     return f""", {_mention_counts(PRESET_KIND)},

@@ -33,6 +33,7 @@ CASES = {
     "tracked_candidate_mentions": (feed.tracked_candidate_mentions, S.TRACKED_CANDIDATE_MENTIONS_SQL),
     "tracked_hashtag_leaderboard": (feed.tracked_hashtag_leaderboard, S.TRACKED_HASHTAG_LEADERBOARD_SQL),
     "late_lines": (feed.late_lines, S.LATE_LINES_SQL),
+    "late_line_rate": (feed.late_line_rate, S.LATE_LINE_RATE_SQL),
     "mention_grid": (feed.mention_grid, S.MENTION_GRID_SQL),
     "mention_evolution": (feed.mention_evolution, S.MENTION_EVOLUTION_SQL),
     "mention_matrix": (feed.mention_matrix, S.MENTION_MATRIX_SQL),
