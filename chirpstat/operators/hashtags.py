@@ -59,6 +59,11 @@ def count_all(posts: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count")))
 
 
+def report_order(window_counts: DataFrame) -> DataFrame:
+    """Counts sorted for reading: window, then count descending, then hashtag."""
+    return window_counts.orderBy("window_start", F.col("count").desc(), "hashtag")
+
+
 def top_per_window(counts: DataFrame, k: int | None) -> DataFrame:
     """``window_start, rank, hashtag, count`` with rank <= k (all ranks when k is None).
 

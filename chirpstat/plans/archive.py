@@ -104,6 +104,7 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
     """
     (counts.withColumn("window_date", utc_date("window_start"))
      .repartition("window_date")
+     .sortWithinPartitions("window_start", F.col("count").desc(), "hashtag")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_date").parquet(path))
 

@@ -249,10 +249,17 @@ def hashtag_trend(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET)
     return H.trend(counts, p.window_seconds)
 
 
-def hashtag_leaderboard(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """``hashtag, count, rank`` over all posts; written to ``out`` and read back."""
+def hashtag_leaderboard(spark: SparkSession, base: str, out: str | None = None,
+                        top_n: int | None = None) -> DataFrame:
+    """``hashtag, count, rank`` over all posts; written to ``out`` and read back.
+
+    ``top_n`` keeps the first ranks only, for a chart.
+    """
     out = out or fresh_dir(spark, "hashtag_leaderboard")
-    H.leaderboard(H.count_all(feed_posts(spark, base))).write.mode("overwrite").parquet(out)
+    board = H.leaderboard(H.count_all(feed_posts(spark, base)))
+    if top_n is not None:
+        board = board.where(F.col("rank") <= top_n)
+    board.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

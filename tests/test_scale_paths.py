@@ -107,3 +107,14 @@ def test_validate_records_keeps_a_quarantine(spark, scratch):
     rejected = spark.read.parquet(out)
     assert rejected.count() == statuses.where(F.col("status") != "valid").count() > 0
     assert set(rejected.columns) >= {"line_no", "value", "status"}
+
+
+def test_leaderboard_cut_and_report_order(spark, scratch):
+    from chirpstat.operators import hashtags as H
+    base = data_dir("sf0.01")
+    top = feed.hashtag_leaderboard(spark, base, os.path.join(scratch, "lb10"), top_n=10).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, 11))
+    assert all(a["count"] >= b["count"] for a, b in zip(top, top[1:]))
+    ordered = H.report_order(feed.hashtag_counts(spark, base)).collect()
+    keys = [(r.window_start, -r["count"], r.hashtag) for r in ordered]
+    assert keys == sorted(keys)
