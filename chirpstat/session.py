@@ -26,6 +26,12 @@ def build_session(app_name: str = "chirpstat", master: str | None = None,
     ``rocksdb_state`` keeps streaming state in RocksDB instead of the JVM heap,
     for streams whose keys (hashtags × windows) outgrow executor memory. Set the
     shuffle partitions before a stream's first checkpoint: they are fixed there.
+
+    Size ``shuffle_partitions`` for the largest shuffle, which is resolving
+    archive copies (about 50 bytes per document, since only derived values
+    travel): one partition per ~128 MB of it. Counting shuffles carry partial
+    aggregates only, and adaptive execution coalesces their partitions.
+    Checkpoint files of intermediate results are removed once unreferenced.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,7 +41,8 @@ def build_session(app_name: str = "chirpstat", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if rocksdb_state:
