@@ -161,6 +161,37 @@ def count_per_window_by_token(posts: DataFrame, entities: Sequence[Entity], wind
                     (F.col("_tokens") - F.col("mentions")).cast("bigint").alias("other_tokens")))
 
 
+def reach_per_window(posts: DataFrame, entities: Sequence[Entity], window_seconds: int,
+                     text_col: str = "text", time_col: str = "ts",
+                     followers_col: str = "followers") -> DataFrame:
+    """``window_start, entity, posts, followers``: posts mentioning each entity and their authors' followers.
+
+    A post counts once per entity it mentions at least once; an unknown
+    follower count adds nothing. One column pair per entity and one
+    aggregation per window, as for token counts.
+    """
+    if not entities:
+        return posts.sparkSession.createDataFrame(
+            [], "window_start TIMESTAMP, entity STRING, posts BIGINT, followers BIGINT")
+    base = posts.select(window_of(time_col, window_seconds).alias("window"),
+                        F.coalesce(F.col(followers_col), F.lit(0)).alias("_f"),
+                        mention_tokens(text_col).alias("_toks"))
+    hit = [F.exists(F.col("_toks"), _matcher(e.aliases)) for e in entities]
+    per_post = base.select("window", *[F.when(h, 1).otherwise(0).alias(f"_p{i}") for i, h in enumerate(hit)],
+                           *[F.when(h, F.col("_f")).otherwise(0).alias(f"_f{i}") for i, h in enumerate(hit)])
+    n = len(entities)
+    sums = per_post.groupBy("window").agg(*[F.sum(f"_p{i}").alias(f"_p{i}") for i in range(n)],
+                                          *[F.sum(f"_f{i}").alias(f"_f{i}") for i in range(n)])
+    rows = sums.select(F.col("window.start").alias("window_start"), F.inline(F.array(*[
+        F.struct(F.lit(e.entity).alias("entity"), F.col(f"_p{i}").cast("bigint").alias("posts"),
+                 F.col(f"_f{i}").cast("bigint").alias("followers")) for i, e in enumerate(entities)])))
+    return rows
+
+
+def _matcher(aliases):
+    return lambda t: token_matches(t, aliases)
+
+
 def total_per_entity(posts: DataFrame, entities: Sequence[Entity], text_col: str = "text") -> DataFrame:
     """Un-windowed ``entity, mentions``, every entity present (0 if never mentioned)."""
     if not entities:

@@ -126,6 +126,12 @@ def preset_mentions(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET
     return _mention_counts(spark, base, p, p.entity_kind)
 
 
+def mention_reach(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Per window and entity: posts mentioning it and their authors' summed followers."""
+    p = load_preset(spark, base, preset)
+    return M.reach_per_window(feed_posts(spark, base), load_entities(spark, base, p.entity_kind), p.window_seconds)
+
+
 def mention_buckets(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
     """``window_start, entity, matched, count``: matched and other tokens as two rows."""
     return M.buckets(preset_mentions(spark, base, preset))

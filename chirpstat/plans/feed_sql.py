@@ -200,6 +200,16 @@ FROM mcounts""")
 LATEST_WINDOW_MENTIONS_SQL = with_feed(f", {_mention_counts(PRESET_KIND)}" + """
 SELECT * FROM mcounts WHERE window_start = (SELECT max(window_start) FROM mcounts)""")
 
+MENTION_REACH_SQL = with_feed(f""",
+pw AS (SELECT line_no, {window_sql('ts', 'notebook')} AS window_start, coalesce(followers, 0) AS f FROM posts),
+ptoks AS (SELECT line_no, unnest({mention_tokens_sql('text')}) AS token FROM posts),
+hits AS (SELECT DISTINCT p.line_no, e.entity FROM ptoks p JOIN watch_entities e
+         ON e.kind = {PRESET_KIND} AND len(list_filter(e.aliases, lambda a: contains(p.token, a))) > 0),
+cells AS (SELECT DISTINCT pw.window_start, e.entity FROM pw CROSS JOIN watch_entities e WHERE e.kind = {PRESET_KIND})
+SELECT c.window_start, c.entity, count(h.line_no)::BIGINT AS posts, coalesce(sum(pw.f) FILTER (WHERE h.line_no IS NOT NULL), 0)::BIGINT AS followers
+FROM cells c LEFT JOIN (hits h JOIN pw USING (line_no)) ON h.entity = c.entity AND pw.window_start = c.window_start
+GROUP BY ALL""")
+
 ENTITY_TOKEN_MATCHES_SQL = with_feed(f""",
 toks AS (SELECT line_no, CAST(generate_subscripts(tk, 1) AS INTEGER) AS position, unnest(tk) AS token
          FROM (SELECT line_no, {mention_tokens_sql('text')} AS tk FROM posts))

@@ -23,6 +23,7 @@ CASES = {
     "party_mentions": (feed.party_mentions, S.PARTY_MENTIONS_SQL),
     "mention_buckets": (feed.mention_buckets, S.MENTION_BUCKETS_SQL),
     "mention_share": (feed.mention_share, S.MENTION_SHARE_SQL),
+    "mention_reach": (feed.mention_reach, S.MENTION_REACH_SQL),
     "entity_token_matches": (feed.entity_token_matches, S.ENTITY_TOKEN_MATCHES_SQL),
     "window_token_totals": (feed.window_token_totals, S.WINDOW_TOKEN_TOTALS_SQL),
     "track_keywords_script": (feed.track_keywords_script, S.TRACK_KEYWORDS_SCRIPT_SQL),
