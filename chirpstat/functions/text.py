@@ -43,13 +43,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fold(c: Column | str) -> Column:
+def fold(c: Column | str, also_delete: str = "") -> Column:
     """Fold Latin accents: drop combining marks, map accented letters to plain.
 
     Case is kept, other characters (``ß``, non-Latin letters) pass unchanged,
-    and no space is ever added or removed.
+    and no space is ever added or removed. ``also_delete`` names characters
+    to delete in the same pass as the marks (deletions of different
+    characters commute, so this equals deleting them before or after folding).
     """
-    no_marks = F.regexp_replace(_col(c), COMBINING_MARKS, "")
+    deleted = COMBINING_MARKS
+    if also_delete:
+        deleted = "[" + "".join("\\" + ch for ch in also_delete) + COMBINING_MARKS + "]"
+    no_marks = F.regexp_replace(_col(c), deleted, "")
     return F.translate(no_marks, ACCENTED_LOWER + ACCENTED_UPPER, PLAIN_LOWER + PLAIN_UPPER)
 
 
@@ -68,10 +73,10 @@ def mention_tokens(text: Column | str) -> Column:
 
     Deleting punctuation, then split, fold and lower-case per token. Folding and
     lower-casing never create or remove a space, so both run once on the whole
-    text before the split, which gives the same tokens.
+    text before the split, which gives the same tokens; the punctuation goes in
+    the same regex pass that drops combining marks.
     """
-    cleaned = F.translate(_col(text), MENTION_DELETED, "")
-    return F.split(F.lower(fold(cleaned)), " ", -1)
+    return F.split(F.lower(fold(text, also_delete=MENTION_DELETED)), " ", -1)
 
 
 def subscription_pieces(text: Column | str) -> Column:
@@ -81,7 +86,7 @@ def subscription_pieces(text: Column | str) -> Column:
 
 def flag_pieces(text: Column | str) -> Column:
     """Pieces for the exact keyword flag (case kept, ``#`` deleted)."""
-    return F.split(F.translate(fold(_col(text)), "#", ""), " ", -1)
+    return F.split(fold(text, also_delete="#"), " ", -1)
 
 
 def normalized_keywords(keywords: Iterable[str]) -> Column:
