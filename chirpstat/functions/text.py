@@ -94,11 +94,29 @@ def normalized_keywords(keywords: Iterable[str]) -> Column:
     return F.transform(F.array(*[F.lit(k) for k in keywords]), lambda k: F.lower(fold(k)))
 
 
-def matches_any_keyword(text: Column | str, keywords: Sequence[str]) -> Column:
-    """Subscription rule: some piece equals a folded, lower-cased keyword."""
+def normalize_keywords(spark, keywords: Sequence[str]) -> list[str]:
+    """The keywords folded and lower-cased once, by Spark, with the text rule's expressions.
+
+    Spark does not constant-fold a lambda over literals, so using
+    ``normalized_keywords`` inside a row expression would fold every keyword
+    again on every row; this runs it once on a one-row frame instead.
+    """
+    if not keywords:
+        return []
+    return list(spark.range(1).select(normalized_keywords(keywords).alias("k")).first()["k"])
+
+
+def matches_any_keyword(text: Column | str, keywords: Sequence[str], normalized: Sequence[str] | None = None) -> Column:
+    """Subscription rule: some piece equals a folded, lower-cased keyword.
+
+    ``normalized`` is the keyword list already folded and lower-cased (see
+    ``normalize_keywords``); without it the keywords are normalised per row.
+    """
     if not keywords:
         return F.lit(False)
-    hit = F.arrays_overlap(subscription_pieces(text), normalized_keywords(keywords))
+    targets = (F.array(*[F.lit(k) for k in normalized]) if normalized is not None
+               else normalized_keywords(keywords))
+    hit = F.arrays_overlap(subscription_pieces(text), targets)
     return F.coalesce(hit, F.lit(False))
 
 

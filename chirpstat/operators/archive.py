@@ -39,19 +39,23 @@ def posts(documents: DataFrame, columns: Sequence[str] = ("ts", "text", "followe
     return out
 
 
-def posts_with(documents: DataFrame, derived: dict[str, Column], sources: Sequence[str] = ("text",)) -> DataFrame:
+def posts_with(documents: DataFrame, derived: dict[str, Column], sources: Sequence[str] = ("text",),
+               shared: dict[str, Column] | None = None) -> DataFrame:
     """One row per post ``id``: ``id, ts`` and columns derived from each document.
 
     ``derived`` expressions read the document fields named in ``sources``
     (``text``, ``full_text``, ``followers``, ``hashtags``) and are computed
     per document before the copies are resolved, so the shuffle that picks the
     greatest ``_id`` moves only what the analysis needs (a hashtag array or a
-    few counts) instead of whole texts.
+    few counts) instead of whole texts. ``shared`` columns (a token array, say)
+    are computed once per document in an earlier step for ``derived`` to read.
     """
     fields = _fields()
     needed = ["ts", "text", *[c for c in sources if c not in ("ts", "text")]]
     docs = documents.select("id", "_id", *[fields[c].alias(c) for c in needed])
     kept = docs.where(F.col("text").isNotNull() & F.col("ts").isNotNull())
+    if shared:
+        kept = kept.select("id", "_id", "ts", *needed[1:], *[expr.alias(n) for n, expr in shared.items()])
     names = list(derived)
     values = kept.select("id", "_id", "ts", *[expr.alias(n) for n, expr in derived.items()])
     best = values.groupBy("id").agg(F.max_by(F.struct("ts", *names), F.col("_id")).alias("_doc"))

@@ -29,6 +29,16 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     return parsed.select(*keep, *[c.alias(n) for n, c in derived.items()])
 
 
+def computed_once(df: DataFrame, keep: list[str], **columns) -> DataFrame:
+    """``keep`` plus ``columns``, each evaluated once per row.
+
+    The new columns come out of a generator, which the optimizer never inlines
+    into later expressions: several later expressions can read an expensive
+    column (a token array, say) without each recomputing it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def valid_posts(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Valid lines only, with their parsed fields."""
     return classify_lines(lines, value_col).where(F.col("status") == P.VALID)

@@ -45,13 +45,14 @@ def _mention_counts(spark: SparkSession, base: str, window_seconds: int, kind: s
     ents = load_entities(spark, base, kind)
     if not ents or len(ents) > M.WIDE_ENTITY_LIMIT:
         return M.count_per_window(_posts(spark, base), ents, window_seconds)
-    docs = A.posts_with(read_archive(spark, base), _count_columns(ents))
+    docs = A.posts_with(read_archive(spark, base), _count_columns(ents),
+                        shared={"_toks": mention_tokens("text")})
     return M.unpivot_sums(M.sum_counts(docs, ents, window_seconds), ents)
 
 
 def _count_columns(ents) -> dict:
-    """Token count and per-entity mention counts of a document's text."""
-    toks = mention_tokens("text")
+    """Token count and per-entity mention counts of a document's token array ``_toks``."""
+    toks = F.col("_toks")
     counts = {"_tokens": F.size(toks)}
     for i, e in enumerate(ents):
         counts[f"_m{i}"] = count_matching(toks, e.aliases)

@@ -279,7 +279,7 @@ def top_hashtag_totals(spark: SparkSession, base: str, preset: str = DEFAULT_PRE
 def hashtag_entity_cooccurrence(spark: SparkSession, base: str, kind: str = "party") -> DataFrame:
     """``entity, hashtag, count``: hashtag occurrences in posts mentioning each entity."""
     ents = load_entities(spark, base, kind)
-    tokens = feed_posts(spark, base).select(mention_tokens("text").alias("_toks"), hashtags_of("text").alias("_tags"))
+    tokens = ingest.computed_once(feed_posts(spark, base), [], _toks=mention_tokens("text"), _tags=hashtags_of("text"))
     posts = tokens.select(M.mentioned_entities("_toks", ents).alias("_ents"), "_tags")
     # Exploding an empty array yields no row, so posts without a mention or a tag drop out here.
     pairs = (posts.select(F.explode("_ents").alias("entity"), "_tags")
