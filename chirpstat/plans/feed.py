@@ -29,18 +29,27 @@ def feed_posts(spark: SparkSession, base: str) -> DataFrame:
     return ingest.valid_posts(read_feed(spark, base))
 
 
-def validate_records(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+def validate_records(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """``line_no, status`` for every feed line; rejected lines kept in a quarantine table.
 
-    The rejected lines, with their raw value and reason, are written to
-    ``quarantine`` (default: a fresh folder under the work folder) before the
-    statuses are returned.
+    One pass writes a status table under ``out`` (default: a fresh folder under
+    the work folder), partitioned by status: every line has its number and
+    status, and only rejected lines keep their raw value and arrival time, so
+    the quarantine is the partitions other than ``valid`` (``quarantine``).
     """
-    classified = materialize(ingest.classify_lines(read_feed(spark, base))
-                             .select("line_no", "arrived_at", "value", "status"))
-    classified.where(F.col("status") != VALID).write.mode("overwrite").parquet(
-        quarantine or fresh_dir(spark, "quarantine"))
-    return classified.select("line_no", "status")
+    out = out or fresh_dir(spark, "line_status")
+    rejected = F.col("status") != VALID
+    (ingest.classify_lines(read_feed(spark, base))
+     .select("line_no", "status", F.when(rejected, F.col("arrived_at")).alias("arrived_at"),
+             F.when(rejected, F.col("value")).alias("value"))
+     .write.mode("overwrite").partitionBy("status").parquet(out))
+    return spark.read.parquet(out).select("line_no", "status")
+
+
+def quarantine(spark: SparkSession, status_table: str) -> DataFrame:
+    """Rejected lines (``line_no, status, arrived_at, value``) of a table written by ``validate_records``."""
+    return (spark.read.parquet(status_table).where(F.col("status") != VALID)
+            .select("line_no", "status", "arrived_at", "value"))
 
 
 def reject_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -320,9 +329,3 @@ def approx_hashtag_window_counts(spark: SparkSession, base: str, preset: str = D
     p = load_preset(spark, base, preset)
     occurrences = materialize(H.occurrences(feed_posts(spark, base), p.window_seconds))
     return sketches.count_min_per_window(occurrences)
-
-
-def output_path(spark: SparkSession, name: str, out: str | None) -> str:
-    """``out`` when given, else a fresh folder for this job under the work folder."""
-    return out if out else fresh_dir(spark, name)
-

@@ -102,11 +102,12 @@ def test_console_preview_keeps_first_rows_per_batch(spark):
 
 def test_validate_records_keeps_a_quarantine(spark, scratch):
     base = data_dir("sf0.01")
-    out = os.path.join(scratch, "quarantine")
-    statuses = feed.validate_records(spark, base, quarantine=out)
-    rejected = spark.read.parquet(out)
+    out = os.path.join(scratch, "line_status")
+    statuses = feed.validate_records(spark, base, out=out)
+    rejected = feed.quarantine(spark, out)
     assert rejected.count() == statuses.where(F.col("status") != "valid").count() > 0
-    assert set(rejected.columns) >= {"line_no", "value", "status"}
+    assert rejected.where(F.col("value").isNull()).count() == 0
+    assert spark.read.parquet(out).where("status = 'valid' AND value IS NOT NULL").count() == 0
 
 
 def test_leaderboard_cut_and_report_order(spark, scratch):
