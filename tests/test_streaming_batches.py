@@ -141,3 +141,22 @@ def test_arrival_time_stream_equals_batch(spark, scratch):
                                   bounded=True, arrival_time=True))
     assert_same_rows(jobs.read_hashtag_counts(spark, f"{root}/counts").collect(),
                      feed.arrival_time_hashtag_counts(spark, base).collect(), "arrival time")
+
+
+def test_windowed_append_emits_exactly_the_closed_windows(spark):
+    """One micro-batch: nothing is late yet, and every window ending by the final watermark is emitted."""
+    base = data_dir("sf0.01")
+    p = load_preset(spark, base, "notebook")
+    got = jobs.stream_windowed_append(spark, base).collect()
+    posts = feed.feed_posts(spark, base)
+    watermark = posts.agg(F.max("ts")).first()[0].timestamp() - p.watermark_seconds
+    counts = feed.hashtag_counts(spark, base)
+    closed = counts.where(F.unix_seconds("window_start") + p.window_seconds <= F.lit(watermark)).collect()
+    assert_same_rows(got, closed, "closed windows")
+    assert len(closed) < counts.count()
+
+
+def test_console_preview_of_one_batch_is_the_feed_preview(spark):
+    base = data_dir("sf0.01")
+    shown = jobs.stream_console_preview(spark, base).select("line_no", "text", "hashtags").collect()
+    assert_same_rows(shown, feed.preview_posts(spark, base).collect(), "preview")
