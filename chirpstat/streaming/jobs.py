@@ -14,6 +14,7 @@ writers keyed by batch id, so a replayed batch never adds twice.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ def _feed(spark: SparkSession, base: str, max_files_per_trigger: int | None = No
 
 
 def _writer(df: DataFrame, name: str, checkpoint: str, bounded: bool, interval: str, mode: str):
-    return (df.writeStream.queryName(name).outputMode(mode)
+    """Stream writer with a name unique to this run (active names must differ within a session)."""
+    return (df.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}").outputMode(mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(bounded, interval)))
 
