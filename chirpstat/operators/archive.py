@@ -86,14 +86,17 @@ def replay_lines(documents: DataFrame) -> DataFrame:
 
     One document per post id (greatest ``_id``), ordered by event time then id,
     numbered across the cluster; ``arrived_at`` is the event time, so a replay
-    delivers each post when it was written.
+    delivers each post when it was written. Only ``(id, time)`` pairs are
+    ranked; the JSON documents join back by ``id``, on the side that is already
+    partitioned by ``id`` after resolving copies.
     """
     doc_cols = [c for c in documents.columns if c != "_id"]
     ts = event_time(F.col("timestamp_ms"), F.col("created_at"))
-    docs = (documents.select("id", "_id", ts.alias("ts"), F.to_json(F.struct(*doc_cols)).alias("value"),
-                             F.col("text").isNotNull().alias("_has_text"))
-            .where(F.col("_has_text") & F.col("ts").isNotNull()))
-    best = (docs.groupBy("id").agg(F.max_by(F.struct("ts", "value"), F.col("_id")).alias("_d"))
-            .select("id", F.col("_d.ts").alias("arrived_at"), F.col("_d.value").alias("value")))
-    ranked = global_rank(best, [F.col("arrived_at").asc(), F.col("id").asc()], name="line_no")
-    return ranked.select(F.col("line_no").cast("bigint").alias("line_no"), "arrived_at", "value")
+    usable = F.col("text").isNotNull() & ts.isNotNull()
+    times = (documents.where(usable).select("id", "_id", ts.alias("ts"))
+             .groupBy("id").agg(F.max_by("ts", "_id").alias("arrived_at")))
+    ranked = global_rank(times, [F.col("arrived_at").asc(), F.col("id").asc()], name="line_no")
+    docs = (documents.where(usable).select("id", "_id", F.to_json(F.struct(*doc_cols)).alias("value"))
+            .groupBy("id").agg(F.max_by("value", "_id").alias("value")))
+    return (docs.join(ranked, "id")
+            .select(F.col("line_no").cast("bigint").alias("line_no"), "arrived_at", "value"))
