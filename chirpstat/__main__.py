@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.show:
         result.show(args.show, truncate=100)
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         parser.error("give --out or --show")
     return 0

@@ -42,7 +42,7 @@ def validate_records(spark: SparkSession, base: str, out: str | None = None) ->
     (ingest.classify_lines(read_feed(spark, base))
      .select("line_no", "status", F.when(rejected, F.col("arrived_at")).alias("arrived_at"),
              F.when(rejected, F.col("value")).alias("value"))
-     .write.mode("overwrite").partitionBy("status").parquet(out))
+     .write.mode("errorifexists").partitionBy("status").parquet(out))
     return spark.read.parquet(out).select("line_no", "status")
 
 
@@ -274,7 +274,7 @@ def hashtag_leaderboard(spark: SparkSession, base: str, out: str | None = None,
     board = H.leaderboard(H.count_all(feed_posts(spark, base)))
     if top_n is not None:
         board = board.where(F.col("rank") <= top_n)
-    board.write.mode("overwrite").parquet(out)
+    board.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -23,7 +23,8 @@ REPORT_WINDOWS = 5
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    """Write a report table to a new folder (an existing one is an error) and read it back."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -116,7 +116,7 @@ def start_carried_totals(lines: DataFrame, prior: DataFrame, table: str, checkpo
     base_path = f"{table}/base"
     spark = lines.sparkSession
     if not _exists(spark, base_path):
-        prior.select("hashtag", "count").write.mode("overwrite").parquet(base_path)
+        prior.select("hashtag", "count").write.mode("errorifexists").parquet(base_path)
     return start_running_totals(lines, f"{table}/stream", checkpoint, bounded, interval)
 
 
