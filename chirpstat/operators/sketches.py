@@ -1,8 +1,8 @@
 """Approximate hashtag statistics with bounded memory.
 
 * distinct hashtags per window: HyperLogLog++ (``approx_count_distinct``);
-* heavy hitters of a whole feed: Misra-Gries summaries built per partition and
-  merged (Agarwal et al., "Mergeable Summaries", PODS 2012);
+* heavy hitters of a whole feed: mergeable frequent-items sketches
+  (``approx_top_k``; Agarwal et al., "Mergeable Summaries", PODS 2012);
 * per-window counts: a count-min sketch per window (Cormode and Muthukrishnan,
   2005) built and probed with joins on hashed cells.
 """
@@ -14,7 +14,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpstat.session import materialize
 
 
 def distinct_per_window(occurrences: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -23,44 +22,24 @@ def distinct_per_window(occurrences: DataFrame, relative_sd: float = 0.01) -> Da
             .agg(F.approx_count_distinct("hashtag", relative_sd).cast("bigint").alias("distinct_hashtags")))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary of at most ``k`` counters, plus a total row."""
-    def summarise(batches):
-        import pandas as pd
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            seen = pdf["hashtag"].value_counts()
-            total += int(seen.sum())
-            counters = counters.add(seen, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"hashtag": pd.Series(counters.index, dtype=object),
-                            "count": counters.to_numpy(dtype="int64"),
-                            "total": 0})
-        yield pd.DataFrame({"hashtag": pd.Series([None], dtype=object), "count": [0], "total": [total]})
-    return summarise
-
-
 def heavy_hitters(occurrences: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """``hashtag, count`` for every hashtag above ``support`` of all occurrences.
 
-    Each partition keeps at most ``1 / error`` counters; counts are
-    underestimated by at most ``error`` times the total. Reported hashtags have
-    an estimate above ``support - (support - error) / 2`` of the total: every
-    one truly above ``support`` is reported and none below half of it.
+    Spark's ``approx_top_k`` keeps a frequent-items sketch of bounded size in
+    every task and merges them (DataSketches; a sketch tracking ``m`` items
+    errs by at most 3.5 / m of the total, so ``m`` is chosen for ``error``).
+    Reported hashtags have an estimate above the midpoint of ``support`` and
+    ``error``: every one truly above ``support`` is reported and none below
+    half of it, each count within ``error`` of the total.
     """
-    k = int(math.ceil(1.0 / error))
-    summaries = occurrences.select("hashtag").mapInPandas(
-        _misra_gries(k), "hashtag STRING, count BIGINT, total BIGINT")
-    # At most k rows per partition: small, and checkpointed so the input is read once.
-    merged = materialize(summaries.groupBy("hashtag")
-                         .agg(F.sum("count").alias("count"), F.sum("total").alias("total")))
-    total = merged.where(F.col("hashtag").isNull()).agg(F.sum("total")).scalar()
+    tracked = max(64, 1 << math.ceil(math.log2(3.5 / error)))
     threshold = (support + error) / 2.0
-    return (merged.where(F.col("hashtag").isNotNull() & (F.col("count") > total * F.lit(threshold)))
-            .select("hashtag", F.col("count").cast("bigint").alias("count")))
+    k = int(math.ceil(1.0 / threshold))
+    summary = occurrences.agg(F.count(F.lit(1)).alias("total"),
+                              F.expr(f"approx_top_k(hashtag, {k}, {tracked})").alias("top"))
+    items = summary.select("total", F.explode("top").alias("t")).select(
+        F.col("t.item").alias("hashtag"), F.col("t.count").cast("bigint").alias("count"), "total")
+    return items.where(F.col("count") > F.col("total") * F.lit(threshold)).select("hashtag", "count")
 
 
 def count_min_per_window(occurrences: DataFrame, epsilon: float = 0.001, delta: float = 0.001) -> DataFrame:

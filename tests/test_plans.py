@@ -23,7 +23,8 @@ FEED_QUERIES = [feed.validate_records, feed.parse_posts, feed.hashtag_counts, fe
                 feed.party_mentions, feed.candidate_mentions, feed.mention_buckets, feed.window_token_totals,
                 feed.track_keywords_script, feed.keyword_flag, feed.hashtag_entity_cooccurrence,
                 feed.mention_grid, feed.mention_evolution, feed.tracked_hashtag_counts,
-                feed.approx_distinct_hashtags, feed.approx_hashtag_window_counts]
+                feed.approx_distinct_hashtags, feed.approx_hashtag_window_counts,
+                feed.approx_top_hashtags]
 
 
 @pytest.mark.parametrize("job", FEED_QUERIES, ids=lambda j: j.__name__)
