@@ -160,3 +160,17 @@ def test_console_preview_of_one_batch_is_the_feed_preview(spark):
     base = data_dir("sf0.01")
     shown = jobs.stream_console_preview(spark, base).select("line_no", "text", "hashtags").collect()
     assert_same_rows(shown, feed.preview_posts(spark, base).collect(), "preview")
+
+
+def test_streamed_mention_totals_equal_the_batch_totals(spark, scratch):
+    from chirpstat.operators import mentions as M
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "mention-totals")
+    spool(spark, base, f"{root}/in", parts=4)
+    ents = load_entities(spark, base, "party")
+    run(jobs.start_mention_counts(feed_stream(spark, f"{root}/in", 1), ents, f"{root}/t", f"{root}/ck", None,
+                                  bounded=True))
+    got = jobs.read_keyed(spark, f"{root}/t", ["entity"], ["mentions"]).collect()
+    want = M.total_per_entity(feed.feed_posts(spark, base), ents).collect()
+    assert_same_rows(got, want, "mention totals")
+    assert len(want) == len(ents)
