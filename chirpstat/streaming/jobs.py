@@ -299,9 +299,17 @@ def mention_writer(table: str, entities: Sequence[Entity]):
 
 def start_mention_counts(lines: DataFrame, entities: Sequence[Entity], table: str, checkpoint: str,
                          window_seconds: int | None, bounded: bool = False,
-                         interval: str = "1 second", name: str = "mention_counts") -> StreamingQuery:
-    """Mention counts of every entity in one pass, windowed or running, upserted by key."""
-    sums = M.window_sums(ingest.valid_posts(lines), entities, window_seconds)
+                         interval: str = "1 second", name: str = "mention_counts",
+                         watermark_seconds: int | None = None) -> StreamingQuery:
+    """Mention counts of every entity in one pass, windowed or running, upserted by key.
+
+    With ``watermark_seconds`` (windowed counts only) window state is dropped
+    once the watermark passes it, and lines for such windows no longer count.
+    """
+    posts = ingest.valid_posts(lines)
+    if watermark_seconds is not None:
+        posts = posts.withWatermark("ts", f"{watermark_seconds} seconds")
+    sums = M.window_sums(posts, entities, window_seconds)
     return (_writer(sums, name, checkpoint, bounded, interval, "update")
             .foreachBatch(mention_writer(table, entities)).start())
 

@@ -78,3 +78,17 @@ def test_golden_restart_with_late_row(spark, scratch):
     assert new == {("10:00:45", "#Final", 1)}
     totals = {r.hashtag: r["count"] for r in read_keyed(spark, f"{root}/totals", ["hashtag"], ["count"]).collect()}
     assert totals["#28A"] == 4
+
+
+def test_watermarked_mentions_drop_only_the_late_row(spark, scratch):
+    root = os.path.join(scratch, "golden-mentions")
+    lines_of(spark, POSTS).write.parquet(f"{root}/in/part=0")
+    run(jobs.start_mention_counts(feed_stream(spark, f"{root}/in"), PARTIES, f"{root}/m", f"{root}/ck", 15,
+                                  bounded=True, watermark_seconds=10))
+    # A made-up late post naming the PSOE leader, in the closed first window.
+    lines_of(spark, [(8, 2.0, "Sánchez tarde"), (9, 600.0, "fin")]).write.parquet(f"{root}/in/part=1")
+    run(jobs.start_mention_counts(feed_stream(spark, f"{root}/in"), PARTIES, f"{root}/m", f"{root}/ck", 15,
+                                  bounded=True, watermark_seconds=10))
+    got = {(as_hhmmss(r.window_start), r.entity): r.mentions for r in jobs.read_mention_counts(spark, f"{root}/m").collect()}
+    assert got[("10:00:00", "psoe")] == 4
+    assert got[("10:10:00", "psoe")] == 0
