@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Work folders chosen for local-mode sessions that have no checkpoint setting.
-_LOCAL_WORK_DIRS: dict[int, str] = {}
+_LOCAL_WORK_DIRS: dict[str, str] = {}
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,13 +57,14 @@ def work_dir(spark: SparkSession) -> str:
     local-mode session without that setting (a laptop or a test) gets a fresh
     temporary folder, which is then recorded in the session.
     """
-    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_WORK_DIRS.get(id(spark.sparkContext))
+    app = spark.sparkContext.applicationId
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_WORK_DIRS.get(app)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a shared folder for this cluster")
         base = tempfile.mkdtemp(prefix="chirpstat-")
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))
-        _LOCAL_WORK_DIRS[id(spark.sparkContext)] = base
+        _LOCAL_WORK_DIRS[app] = base
     return base
 
 

@@ -65,7 +65,7 @@ _READ: dict[tuple, object] = {}
 
 
 def _cached(spark: SparkSession, key: tuple, refresh: bool, read):
-    full = (id(spark), *key)
+    full = (spark.sparkContext.applicationId, *key)
     if refresh or full not in _READ:
         _READ[full] = read()
     return _READ[full]
