@@ -235,7 +235,7 @@ def latest_publisher(table: str, view: str):
         batch.persist()
         try:
             if "window" not in state:
-                state["window"] = _latest_published_window(spark, table, batch_id)
+                state["window"], state["batch"] = _latest_published(spark, table, batch_id)
             newest = batch.agg(F.max("window_start")).first()[0]
             current = state["window"]
             latest = newest if current is None or (newest is not None and newest > current) else current
@@ -256,14 +256,15 @@ def latest_publisher(table: str, view: str):
     return publish
 
 
-def _latest_published_window(spark: SparkSession, table: str, before_batch: int):
+def _latest_published(spark: SparkSession, table: str, before_batch: int):
+    """Window and batch id of the newest snapshot written before ``before_batch`` (after a restart)."""
     if not _exists(spark, table):
-        return None
+        return None, None
     snaps = spark.read.parquet(table).where(F.col("batch_id") < before_batch)
     last = snaps.agg(F.max("batch_id")).first()[0]
     if last is None:
-        return None
-    return snaps.where(F.col("batch_id") == last).agg(F.max("window_start")).first()[0]
+        return None, None
+    return snaps.where(F.col("batch_id") == last).agg(F.max("window_start")).first()[0], last
 
 
 def start_latest_window(lines: DataFrame, table: str, checkpoint: str, window_seconds: int,

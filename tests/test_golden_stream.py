@@ -92,3 +92,17 @@ def test_watermarked_mentions_drop_only_the_late_row(spark, scratch):
     got = {(as_hhmmss(r.window_start), r.entity): r.mentions for r in jobs.read_mention_counts(spark, f"{root}/m").collect()}
     assert got[("10:00:00", "psoe")] == 4
     assert got[("10:10:00", "psoe")] == 0
+
+
+def test_latest_window_keeps_its_rows_when_a_restart_adds_to_it(spark, scratch):
+    root = os.path.join(scratch, "golden-latest")
+    lines_of(spark, POSTS + [(8, 56.0, "#Cierre #Cierre")]).write.parquet(f"{root}/in/part=0")
+    run(jobs.start_latest_window(feed_stream(spark, f"{root}/in"), f"{root}/latest", f"{root}/ck", 15,
+                                 view="golden_latest", bounded=True))
+    # Made-up post in the already published window 10:00:45, delivered after the restart.
+    lines_of(spark, [(9, 57.0, "#Cierre #Nuevo")]).write.parquet(f"{root}/in/part=1")
+    run(jobs.start_latest_window(feed_stream(spark, f"{root}/in"), f"{root}/latest", f"{root}/ck", 15,
+                                 view="golden_latest", bounded=True))
+    got = {(as_hhmmss(r.window_start), r.hashtag, r["count"])
+           for r in spark.sql("SELECT * FROM global_temp.golden_latest").collect()}
+    assert got == {("10:00:45", "#Cierre", 3), ("10:00:45", "#Nuevo", 1)}

@@ -174,3 +174,19 @@ def test_streamed_mention_totals_equal_the_batch_totals(spark, scratch):
     want = M.total_per_entity(feed.feed_posts(spark, base), ents).collect()
     assert_same_rows(got, want, "mention totals")
     assert len(want) == len(ents)
+
+
+def test_latest_window_publisher_resumes_after_a_restart(spark, scratch):
+    from chirpstat.plans import feed_sql as S
+    from conftest import duck_for
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "latest-restart")
+    p = load_preset(spark, base, "notebook")
+    spool(spark, base, f"{root}/in", parts=4, last=3)
+    run(jobs.start_latest_window(feed_stream(spark, f"{root}/in", 1), f"{root}/latest", f"{root}/ck",
+                                 p.window_seconds, view="latest_restart", bounded=True))
+    spool(spark, base, f"{root}/in", parts=4, first=3)
+    run(jobs.start_latest_window(feed_stream(spark, f"{root}/in", 1), f"{root}/latest", f"{root}/ck",
+                                 p.window_seconds, view="latest_restart", bounded=True))
+    got = spark.sql("SELECT window_start, hashtag, count FROM global_temp.latest_restart").collect()
+    assert_same_rows(got, duck_for(base).execute(S.LATEST_WINDOW_SQL).fetchall(), "latest after restart")
