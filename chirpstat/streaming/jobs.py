@@ -495,3 +495,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
         except AnalysisException:
             return False
     return os.path.exists(local)
+
+
+# ------------------------------------------------------------ live receiver
+
+def start_live_receiver(spark: SparkSession, lines: DataFrame, base: str, out: str, preset: str = DEFAULT_PRESET,
+                        bounded: bool = False, interval: str = "1 second") -> list[StreamingQuery]:
+    """Start a preset's live analyses on one feed source; returns the running queries.
+
+    Under ``out``: per-window hashtag counts with the preset's top-k table
+    (``counts``, ``top``), mention counts for the preset's entity kind
+    (``mentions``), and the latest window's hashtags published as the global
+    temporary view ``latest_<preset>``. Each query has its own checkpoint.
+    """
+    p = load_preset(spark, base, preset)
+    ents = load_entities(spark, base, p.entity_kind)
+    return [
+        start_top_hashtags(lines, f"{out}/counts", f"{out}/top", f"{out}/checkpoints/top", p.window_seconds,
+                           p.top_k, bounded=bounded, interval=interval),
+        start_mention_counts(lines, ents, f"{out}/mentions", f"{out}/checkpoints/mentions", p.window_seconds,
+                             bounded=bounded, interval=interval, name=f"{preset}_mentions"),
+        start_latest_window(lines, f"{out}/latest", f"{out}/checkpoints/latest", p.window_seconds,
+                            view=f"latest_{preset}", bounded=bounded, interval=interval),
+    ]

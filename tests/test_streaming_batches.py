@@ -190,3 +190,17 @@ def test_latest_window_publisher_resumes_after_a_restart(spark, scratch):
                                  p.window_seconds, view="latest_restart", bounded=True))
     got = spark.sql("SELECT window_start, hashtag, count FROM global_temp.latest_restart").collect()
     assert_same_rows(got, duck_for(base).execute(S.LATEST_WINDOW_SQL).fetchall(), "latest after restart")
+
+
+def test_live_receiver_runs_the_preset_analyses_on_one_source(spark, scratch):
+    base = data_dir("sf0.01")
+    root = os.path.join(scratch, "live")
+    spool(spark, base, f"{root}/in", parts=3)
+    for q in jobs.start_live_receiver(spark, feed_stream(spark, f"{root}/in", 1), base, f"{root}/out",
+                                      preset="script", bounded=True):
+        run(q)
+    assert_same_rows(jobs.read_mention_counts(spark, f"{root}/out/mentions").collect(),
+                     feed.candidate_mentions(spark, base, preset="script").collect(), "live mentions")
+    top = spark.read.parquet(f"{root}/out/top").select("window_start", "rank", "hashtag", "count")
+    assert_same_rows(top.collect(), feed.top_hashtags(spark, base, preset="script").collect(), "live top")
+    assert spark.sql("SELECT count(*) FROM global_temp.latest_script").first()[0] >= 0
