@@ -24,12 +24,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpstat.llm.chunks import ChunkCodes
+from chirpstat.llm.chunks import PATTERN, ChunkCodes
 from chirpstat.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
-# How texts are split before encoding; it belongs to the vocabulary files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_STATES = 2_000_000
 
 

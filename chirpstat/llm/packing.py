@@ -17,15 +17,17 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chirpstat.llm.chunks import ChunkCodes
+from chirpstat.llm.chunks import PATTERN, ChunkCodes
 from chirpstat.llm.common import stored
 from chirpstat.sources.tables import read_table
 
@@ -38,18 +40,37 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
 
 
 def encoder(path: str) -> Callable[[str], bytes]:
-    """A function from a text to its ids as packed unsigned 32-bit numbers."""
+    """A function from a text to its ids as packed unsigned 32-bit numbers.
+
+    Where the tokenizer is plain byte-level BPE whose ids follow the order of its
+    merges, chunks are encoded by a faster implementation of the same rules.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
     setup = json.loads(tokenizer.to_str())
-    split = setup["pre_tokenizer"] or {}
-    by_chunk = (setup["normalizer"] is None and split.get("type") == "ByteLevel"
-                and split.get("use_regex") and not split.get("add_prefix_space"))
-    return ChunkCodes(encode).of_text if by_chunk else encode
+    split, model = setup["pre_tokenizer"] or {}, setup["model"]
+    if (setup["normalizer"] is None and model["type"] == "BPE" and split.get("type") == "ByteLevel"
+            and split.get("use_regex") and not split.get("add_prefix_space")):
+        letters = {c: byte for byte, c in _byte_letters(pre_tokenizers.ByteLevel.alphabet()).items()}
+        special = {t["content"] for t in setup["added_tokens"]}
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
+        merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        if merged == sorted(merged):
+            plain = tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+            return ChunkCodes(lambda text: array("I", plain.encode_ordinary(text)).tobytes()).of_text
+    tokenizer.encode_special_tokens = True
+    return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _byte_letters(alphabet: list[str]) -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte.
+
+    Visible characters stand for themselves, the other bytes for those from U+0100 on.
+    """
+    others = iter(sorted(c for c in alphabet if ord(c) > 255))
+    return {byte: chr(byte) if chr(byte) in alphabet else next(others) for byte in range(256)}
 
 
 def _tokenise(path: str) -> Callable:
@@ -91,7 +112,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = tokens.groupBy("part").agg(F.sum("size").alias("total")).select(
         "part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    placed = tokens.join(offsets, "part").select("doc_id", (F.col("base") + F.col("at")).alias("at"), "size", "ids")
+    # One row per partition of the scan: small enough for every task, whatever the texts hold.
+    placed = tokens.join(F.broadcast(offsets), "part").select("doc_id", (F.col("base") + F.col("at")).alias("at"), "size", "ids")
     return placed.mapInArrow(_cut(length), PIECES)
 
 
