@@ -4,7 +4,8 @@ Two zstandard dictionaries are trained, one on texts labelled good and one on te
 labelled bad. A text like the good ones compresses better with the first. The
 difference of the two compressed sizes, divided by their sum, is mapped to the
 probability of label 1 by a logistic curve fitted on labelled texts that the
-dictionaries have not seen.
+dictionaries have not seen. The curve also knows how far a text compresses by itself, as
+endless repetition looks alike to both dictionaries.
 
 The fit uses a bounded sample: at most ``SAMPLE`` texts per label of at most
 ``SAMPLE_BYTES`` bytes, chosen by a hash of their id. Scoring compresses every whole
@@ -41,21 +42,22 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    weight: float = 1.0
+    weights: tuple[float, float] = (1.0, 0.0)
     bias: float = 0.0
 
-    def difference(self) -> Callable[[bytes], float]:
-        """A function from a text to its normalised size difference, from -1 to 1."""
+    def measure(self) -> Callable[[bytes], tuple[float, float]]:
+        """A function from a text to its normalised size difference and its compressed share."""
         sides = []
         for data in (self.good, self.bad):
             dictionary = zstd.ZstdCompressionDict(data)
             dictionary.precompute_compress(level=LEVEL)
             sides.append(zstd.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False))
+        sides.append(zstd.ZstdCompressor(level=LEVEL, write_content_size=False))
         empty = [len(side.compress(b"")) for side in sides]
 
-        def of(text: bytes) -> float:
-            good, bad = (len(side.compress(text)) - least for side, least in zip(sides, empty))
-            return (bad - good) / max(bad + good, 1)
+        def of(text: bytes) -> tuple[float, float]:
+            good, bad, alone = (len(side.compress(text)) - least for side, least in zip(sides, empty))
+            return (bad - good) / max(bad + good, 1), alone / max(len(text), 1)
 
         return of
 
@@ -63,17 +65,17 @@ class QualityModel:
 def fit(good: list[bytes], bad: list[bytes]) -> QualityModel:
     """Train the dictionaries on even items and the curve on odd ones."""
     model = QualityModel(*(_dictionary(texts[::2]) for texts in (good, bad)))
-    of = model.difference()
-    x = np.array([of(t) for t in good[1::2] + bad[1::2]])
+    of = model.measure()
+    x = np.array([of(t) for t in good[1::2] + bad[1::2]]).reshape(-1, 2)
     y = np.array([1.0] * len(good[1::2]) + [0.0] * len(bad[1::2]))
     if not 0 < y.sum() < len(y):
         return model
-    scale = x.std() or 1.0
-    rows, w = np.stack([x / scale, np.ones_like(x)], 1), np.zeros(2)
-    for _ in range(50):  # Newton's method with a ridge on the slope
+    scale = np.maximum(x.std(0), 1e-9)
+    rows, w, ridge = np.append(x / scale, np.ones((len(x), 1)), 1), np.zeros(3), np.array([RIDGE, RIDGE, 1e-6])
+    for _ in range(50):  # Newton's method with a ridge on the slopes
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        w -= np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.diag([RIDGE, 1e-6]), rows.T @ (p - y) + [RIDGE * w[0], 0])
-    return QualityModel(model.good, model.bad, float(w[0] / scale), float(w[1]))
+        w -= np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.diag(ridge), rows.T @ (p - y) + ridge * w)
+    return QualityModel(model.good, model.bad, tuple((w[:2] / scale).tolist()), float(w[2]))
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
@@ -102,10 +104,10 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        of = model.difference()
+        of = model.measure()
         for batch in batches:
-            sizes = [of(t.as_py() or b"") for t in batch.column("text")]
-            scores = [1 / (1 + exp(-max(-30.0, min(30.0, model.weight * x + model.bias)))) for x in sizes]
+            sums = [sum(w * x for w, x in zip(model.weights, of(t.as_py() or b""))) + model.bias for t in batch.column("text")]
+            scores = [1 / (1 + exp(-max(-30.0, min(30.0, x)))) for x in sums]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "doc_id bigint, score double")
