@@ -26,9 +26,10 @@ from chirpstat.llm.common import stored
 from chirpstat.sources.tables import read_table
 
 PROJECTED = 8
-CONFIDENCE = 0.99
+CONFIDENCE = 0.95
 LEAF = 64
 BLOCK = 16_384  # vectors indexed together
+TOGETHER = 512  # queries that one task searches at a time
 NEAREST = 20
 QUERY_EVERY = 20
 
@@ -53,7 +54,7 @@ class ProjectedTree:
     """kd-tree over the projections of one block of equally long vectors."""
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 7):
-        self.vectors, self.longest = vectors, longest
+        self.vectors, self.rough, self.longest = vectors, vectors.astype(np.float32), longest
         lift = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(1), 0))
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, PROJECTED))
         points = vectors @ self.axes[:-1] + lift[:, None] * self.axes[-1]
@@ -70,23 +71,41 @@ class ProjectedTree:
         self.high = np.stack([points[rows].max(0) for rows in self.leaves])
         self.bound = chi_square_bound(CONFIDENCE, PROJECTED)
 
-    def search(self, query: np.ndarray, nearest: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the nearest vectors, best first, then by id."""
-        size = np.sqrt((query ** 2).sum())
-        point = query / size * self.longest @ self.axes[:-1]
-        away = (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(1)
-        order = away.argsort()
-        found, scores, at, step = np.empty(0, int), np.empty(0), 0, 4
-        while at < len(order):
-            rows = np.concatenate([self.leaves[i] for i in order[at:at + step]])
-            found, scores = np.append(found, rows), np.append(scores, (self.vectors[rows] * query).sum(1))
-            best = np.lexsort((ids[found], -scores))[:nearest]
-            found, scores, at, step = found[best], scores[best], at + step, min(2 * step, 64)
-            if len(found) == nearest and at < len(order):
-                worst = 2 * self.longest ** 2 - 2 * self.longest * scores[-1] / size
-                if away[order[at]] >= self.bound * worst:
-                    break
-        return found, scores
+    def search(self, queries: np.ndarray, nearest: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query numbers, positions and inner products of the nearest vectors of each query.
+
+        All queries advance together: in every round each opens its next leaves, and a
+        leaf is read once for all queries that want it.
+        """
+        size = np.sqrt((queries ** 2).sum(1))
+        points, rough = queries / size[:, None] * self.longest @ self.axes[:-1], queries.astype(np.float32)
+        away = sum(np.maximum(np.maximum(self.low[:, k] - points[:, k, None], points[:, k, None] - self.high[:, k]), 0) ** 2
+                   for k in range(PROJECTED))
+        turn = away.argsort(1).argsort(1)
+        away.sort(1)
+        asks, rows, scores = np.empty(0, int), np.empty(0, int), np.empty(0)
+        worst, going, at, step = np.full(len(queries), -np.inf), np.ones(len(queries), bool), 0, 4
+        while going.any() and at < len(self.leaves):
+            opened = going[:, None] & (turn >= at) & (turn < at + step)
+            for leaf in np.flatnonzero(opened.any(0)):
+                asking, held = np.flatnonzero(opened[:, leaf]), self.leaves[leaf]
+                # Single precision rules most vectors out; the others are compared in double.
+                near = rough[asking] @ self.rough[held].T >= (worst - 1e-4 * size * self.longest)[asking, None]
+                who, which = np.nonzero(near)
+                who, which = asking[who], held[which]
+                asks, rows = np.append(asks, who), np.append(rows, which)
+                scores = np.append(scores, (self.vectors[which] * queries[who]).sum(1))
+            best = np.lexsort((ids[rows], -scores, asks))
+            place = np.arange(len(best)) - np.searchsorted(asks[best], asks[best])
+            best = best[place < nearest]
+            asks, rows, scores, place = asks[best], rows[best], scores[best], place[place < nearest]
+            last = place == nearest - 1
+            worst[asks[last]] = scores[last]
+            at, step = at + step, 2 * step
+            if at < len(self.leaves):
+                distance = 2 * self.longest ** 2 - 2 * self.longest * worst / size
+                going &= away[:, at] < self.bound * distance
+        return asks, rows, scores
 
 
 def usable(vectors: DataFrame, vec: str = "embedding") -> DataFrame:
@@ -117,11 +136,12 @@ def nearest_neighbours(queries: DataFrame, base: DataFrame, nearest: int = NEARE
         if not len(left) or not len(right):
             return pd.DataFrame({"query": [], "vec_id": [], "score": []})
         ids, tree = left["vec_id"].to_numpy(), ProjectedTree(np.stack(left["vector"]), longest)
-        rows = []
-        for query, vector in zip(right["query"], right["vector"]):
-            found, scores = tree.search(np.asarray(vector), wanted, ids)
-            rows.append(pd.DataFrame({"query": query, "vec_id": ids[found], "score": scores}))
-        return pd.concat(rows)
+        found = []
+        for at in range(0, len(right), TOGETHER):
+            part = right.iloc[at:at + TOGETHER]
+            asks, rows, scores = tree.search(np.stack(part["vector"]), wanted, ids)
+            found.append(pd.DataFrame({"query": part["query"].to_numpy()[asks], "vec_id": ids[rows], "score": scores}))
+        return pd.concat(found)
 
     found = pieces.groupBy("block").cogroup(spread.groupBy("block")).applyInPandas(search, "query bigint, vec_id bigint, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
