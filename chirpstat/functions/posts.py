@@ -22,25 +22,29 @@ CORRUPT = "_corrupt"
 
 # The fields of a post the analyses read. Unlisted fields are skipped by the
 # parser; ``retweeted`` is a variant so a stray type never rejects a line.
+# A line is read as the only element of an array, so text around one object shows.
+POSTS = "posts"
 POST_SCHEMA = (
-    "id BIGINT, text VARIANT, timestamp_ms VARIANT, created_at VARIANT, retweeted VARIANT, "
-    "user STRUCT<followers_count: BIGINT>, "
-    "entities STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>, "
+    f"{POSTS} ARRAY<STRUCT<id: BIGINT, text: VARIANT, timestamp_ms: VARIANT, created_at: VARIANT, retweeted: VARIANT, "
+    "user: STRUCT<followers_count: BIGINT>, "
+    "entities: STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>>>, "
     f"{CORRUPT} STRING"
 )
 
 # ``created_at`` looks like ``Sat Mar 07 20:00:00 +0000 2026``. Spark's parser
-# cannot read a day-name field, so it is checked by pattern and skipped.
-CREATED_AT_PREFIX = r"^[A-Z][a-z]{2} "
+# cannot read a day-name field, so the whole text is checked by pattern first.
+CREATED_AT = (r"\A(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+              r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}\z")
 CREATED_AT_REST = "MMM dd HH:mm:ss Z yyyy"
 
 NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_post(value: Column | str) -> Column:
-    """Struct of the parsed fields, NULL for a blank or unparseable line."""
+    """The objects of a line, normally one, and whether it could not be parsed."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(F.concat(F.lit(f'{{"{POSTS}":['), v, F.lit("]}")), POST_SCHEMA,
+                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
 def _kind(variant: Column) -> Column:
@@ -54,9 +58,9 @@ def _absent_or_null(variant: Column) -> Column:
 
 def event_time(timestamp_ms: Column, created_at: Column) -> Column:
     """Event time from string fields: 13-digit epoch ms, else ``created_at``."""
-    from_ms = F.when(timestamp_ms.rlike(r"^[0-9]{13}$"),
-                     F.timestamp_millis(timestamp_ms.cast("bigint")))
-    from_text = F.when(created_at.rlike(CREATED_AT_PREFIX),
+    from_ms = F.when(timestamp_ms.rlike(r"\A[0-9]{13}\z"),
+                     F.timestamp_millis(timestamp_ms.try_cast("bigint")))
+    from_text = F.when(created_at.rlike(CREATED_AT),
                        F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_REST)))
     return F.coalesce(from_ms, from_text)
 
@@ -73,14 +77,15 @@ def post_columns(parsed: Column | str) -> dict[str, Column]:
     or a present non-null field of the wrong JSON type; a number as ``text`` is
     allowed), ``missing_text``, ``missing_time``, else ``valid``.
     """
-    p = F.col(parsed) if isinstance(parsed, str) else parsed
+    line = F.col(parsed) if isinstance(parsed, str) else parsed
+    p = F.get(line[POSTS], F.lit(0))
     text_v = p["text"]
     ts_ms_v = p["timestamp_ms"]
     created_v = p["created_at"]
     text_kind = _kind(text_v)
     ts = event_time(string_field(ts_ms_v), string_field(created_v))
     wrong_type = (
-        p[CORRUPT].isNotNull()
+        line[CORRUPT].isNotNull() | (F.size(line[POSTS]) != 1)
         | ~(_absent_or_null(ts_ms_v) | (_kind(ts_ms_v) == "STRING"))
         | ~(_absent_or_null(created_v) | (_kind(created_v) == "STRING"))
         | ~(_absent_or_null(text_v) | (text_kind == "STRING") | text_kind.rlike(NUMERIC_KINDS))

@@ -2,11 +2,10 @@
 
 A mention is a normalised token (see ``functions.text.mention_tokens``) that
 contains one of an entity's aliases; it counts once per entity however many
-aliases it contains. For dictionaries of up to a few hundred entities the
-counter never explodes tokens: each post gets one count column per entity, and
-one aggregation per window sums them, so the shuffle carries one row per window
-and task whatever the data volume or skew. Larger dictionaries are counted by
-matching each distinct token once (``count_per_window_by_token``).
+aliases it contains. Tokens are never exploded: each post gets one count column
+per entity, and one aggregation per window sums them, so the shuffle carries one
+row per window and task whatever the data volume or skew. Batch jobs and streams
+count alike. The plan has a column per entity, so its size follows the dictionary.
 """
 
 from __future__ import annotations
@@ -77,11 +76,6 @@ def unpivot_sums(sums: DataFrame, entities: Sequence[Entity]) -> DataFrame:
                        (F.col("_tokens") - F.coalesce("mentions", F.lit(0))).cast("bigint").alias("other_tokens"))
 
 
-# Dictionaries up to this many entities get one count column each; larger
-# ones are counted by matching distinct tokens (``count_per_window_by_token``).
-WIDE_ENTITY_LIMIT = 256
-
-
 def count_per_window(posts: DataFrame, entities: Sequence[Entity], window_seconds: int,
                      text_col: str = "text", time_col: str = "ts") -> DataFrame:
     """``window_start, entity, mentions, other_tokens`` per window with posts and entity.
@@ -91,76 +85,9 @@ def count_per_window(posts: DataFrame, entities: Sequence[Entity], window_second
     """
     if not entities:
         return posts.sparkSession.createDataFrame([], COUNT_SCHEMA)
-    if len(entities) > WIDE_ENTITY_LIMIT:
-        return count_per_window_by_token(posts, entities, window_seconds, text_col, time_col, fill_zeros=True)
     return unpivot_sums(window_sums(posts, entities, window_seconds, text_col, time_col), entities)
 
 
-def _alias_matcher(alias_map):
-    """``mapInPandas`` function: each distinct token to the entities whose alias it contains."""
-    def match(batches):
-        import ahocorasick
-        import pandas as pd
-        table = alias_map.value
-        everything = table.get("", ())
-        automaton = ahocorasick.Automaton()
-        for alias, names in table.items():
-            if alias:
-                automaton.add_word(alias, names)
-        usable = len(automaton) > 0
-        if usable:
-            automaton.make_automaton()
-        for pdf in batches:
-            tokens, names_out = [], []
-            for token in pdf["token"]:
-                found = set(everything)
-                if usable and token:
-                    for _, names in automaton.iter(token):
-                        found.update(names)
-                tokens.extend([token] * len(found))
-                names_out.extend(sorted(found))
-            yield pd.DataFrame({"token": pd.Series(tokens, dtype=object),
-                                "entity": pd.Series(names_out, dtype=object)})
-    return match
-
-
-def count_per_window_by_token(posts: DataFrame, entities: Sequence[Entity], window_seconds: int,
-                              text_col: str = "text", time_col: str = "ts",
-                              fill_zeros: bool = False) -> DataFrame:
-    """Mention counts for dictionaries of any size, by matching distinct tokens.
-
-    Tokens are counted per window and token first (a partial aggregation, so a
-    repeated token costs one row per task), each distinct token is matched once
-    against every alias with an Aho-Corasick automaton, and the matches are
-    joined back and summed. Without ``fill_zeros`` only entities with at least
-    one mention in a window get a row; ``other_tokens`` is the window's token
-    count minus the mentions either way.
-    """
-    spark = posts.sparkSession
-    per_token = (posts.select(window_start(time_col, window_seconds).alias("window_start"),
-                              F.explode(mention_tokens(text_col)).alias("token"))
-                 .groupBy("window_start", "token").agg(F.count(F.lit(1)).alias("n")))
-    per_token = materialize(per_token)
-    table: dict[str, tuple[str, ...]] = {}
-    for e in entities:
-        for alias in set(e.aliases):
-            table[alias] = tuple(sorted(set(table.get(alias, ())) | {e.entity}))
-    alias_map = spark.sparkContext.broadcast(table)
-    matches = (per_token.select("token").distinct()
-               .mapInPandas(_alias_matcher(alias_map), "token STRING, entity STRING"))
-    mentioned = (per_token.join(matches, "token")
-                 .groupBy("window_start", "entity").agg(F.sum("n").cast("bigint").alias("mentions")))
-    totals = per_token.groupBy("window_start").agg(F.sum("n").cast("bigint").alias("_tokens"))
-    if fill_zeros:
-        names = F.array(*[F.lit(e.entity) for e in entities])
-        cells = totals.select("window_start", F.explode(names).alias("entity"))
-        mentioned = (cells.join(mentioned, ["window_start", "entity"], "left")
-                     .select("window_start", "entity", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions")))
-    return (mentioned.join(totals, "window_start")
-            .select("window_start", "entity", "mentions",
-                    (F.col("_tokens") - F.col("mentions")).cast("bigint").alias("other_tokens")))
-
-
 def reach_per_window(posts: DataFrame, entities: Sequence[Entity], window_seconds: int,
                      text_col: str = "text", time_col: str = "ts",
                      followers_col: str = "followers") -> DataFrame:

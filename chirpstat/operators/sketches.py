@@ -1,6 +1,6 @@
 """Approximate hashtag statistics with bounded memory.
 
-* distinct hashtags per window: HyperLogLog++ (``approx_count_distinct``);
+* distinct hashtags per window: HyperLogLog sketches (``hll_sketch_agg``);
 * heavy hitters of a whole feed: mergeable frequent-items sketches
   (``approx_top_k``; Agarwal et al., "Mergeable Summaries", PODS 2012);
 * per-window counts: a count-min sketch per window (Cormode and Muthukrishnan,
@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 
 
 
-def distinct_per_window(occurrences: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """``window_start, distinct_hashtags`` estimated with HyperLogLog++."""
+def distinct_per_window(occurrences: DataFrame, lg_size: int = 14) -> DataFrame:
+    """``window_start, distinct_hashtags`` estimated with HyperLogLog sketches.
+
+    The sketches list few items exactly, so small windows are right to the item;
+    with 2**14 registers the standard error of large ones is below 1%.
+    """
     return (occurrences.groupBy("window_start")
-            .agg(F.approx_count_distinct("hashtag", relative_sd).cast("bigint").alias("distinct_hashtags")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hashtag", F.lit(lg_size))).alias("distinct_hashtags")))
 
 
 def heavy_hitters(occurrences: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:

@@ -18,7 +18,7 @@ from chirpstat.operators import hashtags as H
 from chirpstat.operators import mentions as M
 from chirpstat.session import fresh_dir, materialize
 from chirpstat.sources.settings import load_entities, load_preset
-from chirpstat.sources.tables import read_archive, read_prior_totals
+from chirpstat.sources.tables import matching_paths, read_archive, read_prior_totals
 
 DEFAULT_PRESET = "notebook"
 
@@ -43,7 +43,7 @@ def _hashtag_counts(spark: SparkSession, base: str, window_seconds: int, text: s
 def _mention_counts(spark: SparkSession, base: str, window_seconds: int, kind: str) -> DataFrame:
     """Window mention counts with each document's counts computed before copies are resolved."""
     ents = load_entities(spark, base, kind)
-    if not ents or len(ents) > M.WIDE_ENTITY_LIMIT:
+    if not ents:
         return M.count_per_window(_posts(spark, base), ents, window_seconds)
     docs = A.posts_with(read_archive(spark, base), _count_columns(ents),
                         shared={"_toks": mention_tokens("text")})
@@ -98,13 +98,21 @@ def lost_extended_hashtags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_window_counts(counts: DataFrame, path: str) -> None:
-    """Write window counts partitioned by UTC window date, replacing only those dates.
+    """Write window counts partitioned by UTC window date, replacing only the windows given.
 
-    Dynamic partition overwrite rewrites exactly the dates present in
-    ``counts`` and leaves every other date as it was, so reruns are idempotent.
+    The other windows of the same dates are read first, stored aside and written
+    back with the new ones; other dates are not touched, so reruns are idempotent.
+    The rebalance hint gathers a date in few files and splits a large one over tasks.
     """
+    spark = counts.sparkSession
+    if matching_paths(spark, f"{path}/window_date=*"):
+        counts = materialize(counts)
+        dates = [r[0] for r in counts.select(utc_date("window_start")).distinct().collect()]
+        kept = (spark.read.parquet(path).where(F.col("window_date").isin(dates))
+                .join(counts.select("window_start").distinct(), "window_start", "left_anti"))
+        counts = counts.unionByName(materialize(kept.select(*counts.columns)))
     (counts.withColumn("window_date", utc_date("window_start"))
-     .repartition("window_date")
+     .hint("rebalance", "window_date")
      .sortWithinPartitions("window_start", F.col("count").desc(), "hashtag")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("window_date").parquet(path))

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from chirpstat.sources.tables import read_table
 
-# Entity dictionaries above this size are refused by the per-entity column
-# counter; the token-join counter handles any size.
-MAX_DICTIONARY_ROWS = 100_000
-
-
 @dataclass(frozen=True)
 class Preset:
     """Parameters of one analysis run."""
@@ -82,9 +77,7 @@ def entities_from_table(entities: DataFrame, kind: str | None = None) -> list[En
     if kind is not None:
         entities = entities.where(F.col("kind") == kind)
     rows = (entities.select("entity_id", "entity", "kind", "aliases", "label")
-            .orderBy("entity_id").limit(MAX_DICTIONARY_ROWS + 1).collect())
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"entity dictionary larger than {MAX_DICTIONARY_ROWS} rows")
+            .orderBy("entity_id").collect())
     return [Entity(r["entity"], r["kind"], tuple(r["aliases"]), r["label"]) for r in rows]
 
 

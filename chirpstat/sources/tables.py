@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 FEED_COLUMNS = ("line_no", "arrived_at", "value")
+SPREAD_SCANS = "chirpstat.spreadScans"
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,17 +24,28 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Stored files and folders that match a path or glob, on the path's own file system.
+
+    A path without a scheme belongs to the cluster's default file system, as it
+    does for Spark's readers and writers.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal the rows of a scan round-robin to every core, if the session asks for it.
 
-    Parsing JSON is the costly step of every job. A large table has plenty of
-    splits and is left alone; a small one stored as a single row group would
-    be parsed by one task, so its rows are dealt round-robin to every core.
+    Parsing JSON is the costly step of every job, and a small table stored as a
+    single row group is parsed by one task. Set ``chirpstat.spreadScans`` to
+    ``true`` for such inputs. It is off by default, as it shuffles the raw table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    if df.isStreaming or spark.conf.get(SPREAD_SCANS, "false") != "true":
         return df
-    return df.repartition(cores)
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def read_feed(spark: SparkSession, base: str) -> DataFrame:

@@ -7,26 +7,26 @@ own earlier output instead of adding to it.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
+
+from chirpstat.sources.tables import matching_paths
 
 FEED_SCHEMA = "line_no BIGINT, arrived_at TIMESTAMP, value STRING"
 
 DEFAULT_TRIGGER = "1 second"
 
 
-def stream_location(path: str) -> str:
+def stream_location(spark: SparkSession, path: str) -> str:
     """A location the file stream source accepts for a table folder or a single file.
 
-    The source lists folders; a table stored as one local file is read through
-    a glob that matches only that file.
+    The source lists folders; a table stored as one file is read through a glob
+    that matches only that file.
     """
-    if os.path.isfile(path):
+    if matching_paths(spark, path) and not matching_paths(spark, f"{path}/*"):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -36,7 +36,7 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_location(path))
+    return reader.parquet(stream_location(spark, path))
 
 
 def text_feed_stream(spark: SparkSession, folder: str, line_sep: str = "\n") -> DataFrame:
@@ -50,7 +50,9 @@ def text_feed_stream(spark: SparkSession, folder: str, line_sep: str = "\n") ->
 
 def line_stream(spark: SparkSession, source_format: str = "text", path: str | None = None,
                 **options: str) -> DataFrame:
-    """Raw lines from any line source (``value``), with the processing time as arrival time.
+    """Feed lines from any source of lines, with the processing time as arrival time.
+
+    Such sources do not number their lines, so ``line_no`` is null.
 
     ``source_format`` and ``options`` pick the source: a folder of text files by
     default, or for example ``socket`` with ``host`` and ``port`` (one
@@ -58,7 +60,8 @@ def line_stream(spark: SparkSession, source_format: str = "text", path: str | No
     """
     reader = spark.readStream.format(source_format).options(**options)
     lines = reader.load(path) if path is not None else reader.load()
-    return lines.select(F.current_timestamp().alias("arrived_at"), "value")
+    return lines.select(F.lit(None).cast("bigint").alias("line_no"),
+                        F.current_timestamp().alias("arrived_at"), "value")
 
 
 def trigger_kwargs(bounded: bool, interval: str = DEFAULT_TRIGGER) -> dict:
@@ -103,29 +106,20 @@ def compact_keyed(spark: SparkSession, root: str, keys: Sequence[str], values: S
 
 
 def _latest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
-    path = f"{root}/{SNAPSHOTS}"
-    if not _has_dir(path):
-        return None
-    try:
-        found = spark.read.parquet(path).select("upto")
-    except AnalysisException:
-        return None
-    if upto is not None:
-        found = found.where(F.col("upto") < upto)
-    return found.agg(F.max("upto")).first()[0]
+    """Newest snapshot before ``upto`` that was written to its end."""
+    done = matching_paths(spark, f"{root}/{SNAPSHOTS}/upto=*/_SUCCESS")
+    batches = [int(path.split("/upto=")[1].split("/")[0]) for path in done]
+    return max((b for b in batches if upto is None or b < upto), default=None)
 
 
 def read_keyed(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str],
                schema: str | None = None, upto: int | None = None) -> DataFrame:
     """Newest value of every key in a keyed-upsert table (as of batch ``upto``, if given)."""
-    try:
-        log = spark.read.parquet(root) if _has_data(root) else None
-    except AnalysisException:
-        log = None
-    if log is None:
+    if not matching_paths(spark, f"{root}/batch_id=*"):
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(root)
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
     snap = _latest_snapshot(spark, root, upto)
@@ -137,22 +131,6 @@ def read_keyed(spark: SparkSession, root: str, keys: Sequence[str], values: Sequ
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _has_dir(path: str) -> bool:
-    """Local folders are checked directly; other file systems are tried by the reader."""
-    if "://" in path and not path.startswith("file:"):
-        return True
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.isdir(local)
-
-
-def _has_data(root: str) -> bool:
-    """Whether a local log folder holds a batch yet; other file systems are tried by the reader."""
-    if "://" in root and not root.startswith("file:"):
-        return True
-    local = root[len("file:"):] if root.startswith("file:") else root
-    return os.path.isdir(local) and any(n.startswith("batch_id=") for n in os.listdir(local))
-
-
 def run(query: StreamingQuery, timeout_seconds: float | None = None) -> StreamingQuery:
     """Wait for a bounded query to finish and surface its failure, if any."""
     query.awaitTermination(timeout_seconds)

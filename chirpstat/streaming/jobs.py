@@ -13,14 +13,12 @@ writers keyed by batch id, so a replayed batch never adds twice.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from chirpstat.functions.posts import MALFORMED, VALID
 from chirpstat.functions.text import hashtags_of
@@ -30,7 +28,7 @@ from chirpstat.operators import ingest, keywords
 from chirpstat.operators import mentions as M
 from chirpstat.session import fresh_dir
 from chirpstat.sources.settings import Entity, load_entities, load_preset
-from chirpstat.sources.tables import read_prior_totals, table_path
+from chirpstat.sources.tables import matching_paths, read_prior_totals, table_path
 from chirpstat.streaming.io import (DEFAULT_COMPACT_EVERY, batch_path, feed_stream, keyed_upsert, read_keyed,
                                     run, trigger_kwargs, write_batch)
 
@@ -486,15 +484,8 @@ def stream_console_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (local paths are checked directly)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
-    return os.path.exists(local)
+    """Whether a table holds a file or folder yet."""
+    return bool(matching_paths(spark, f"{path}/[!_.]*"))
 
 
 # ------------------------------------------------------------ live receiver

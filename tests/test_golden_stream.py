@@ -16,7 +16,7 @@ from chirpstat.streaming.io import feed_stream, read_keyed, run
 
 START_MS = 1556445600000  # 2019-04-28 10:00:00 UTC
 
-# Party dictionary and posts made up for the test.
+# Parties and their leading candidates; the posts are made up for the test.
 PARTIES = [Entity("vox", "party", ("vox", "abascal"), "Vox"),
            Entity("podemos", "party", ("podemos", "iglesias"), "Podemos"),
            Entity("psoe", "party", ("psoe", "sanchez"), "PSOE"),

@@ -1,4 +1,4 @@
-"""The token-matching counter equals the per-entity column counter."""
+"""Mention counts with large dictionaries and overlapping aliases."""
 
 from __future__ import annotations
 
@@ -8,28 +8,16 @@ from chirpstat.sources.settings import Entity, load_entities
 from conftest import assert_same_rows, data_dir
 
 
-def test_token_counter_equals_column_counter(spark):
-    base = data_dir("sf0.01")
-    posts = feed.feed_posts(spark, base)
-    ents = load_entities(spark, base)
-    wide = M.unpivot_sums(M.window_sums(posts, ents, 300), ents)
-    by_token = M.count_per_window_by_token(posts, ents, 300, fill_zeros=True)
-    assert_same_rows(by_token.collect(), wide.collect(), "dense")
-    sparse = M.count_per_window_by_token(posts, ents, 300).collect()
-    assert_same_rows(sparse, [r for r in wide.collect() if r.mentions > 0], "sparse")
-
-
-def test_large_dictionary_switches_to_token_counter(spark):
+def test_large_dictionary_counts_like_a_small_one(spark):
     base = data_dir("sf0.001")
     posts = feed.feed_posts(spark, base)
     real = load_entities(spark, base, "party")
-    # Invented filler entities that never match, to push the dictionary past the column limit.
-    filler = [Entity(f"zz{i:04d}", "party", (f"qqq{i:04d}xyz",), f"ZZ{i}") for i in range(M.WIDE_ENTITY_LIMIT)]
-    big = M.count_per_window(posts, real + filler, 300)
-    small = M.count_per_window(posts, real, 300)
-    rows = big.collect()
-    assert len(rows) == len(small.collect()) // len(real) * (len(real) + len(filler))
-    assert_same_rows([r for r in rows if not r.entity.startswith("zz")], small.collect(), "real entities")
+    # Invented filler entities that never match.
+    filler = [Entity(f"zz{i:04d}", "party", (f"qqq{i:04d}xyz",), f"ZZ{i}") for i in range(300)]
+    small = M.count_per_window(posts, real, 300).collect()
+    rows = M.count_per_window(posts, real + filler, 300).collect()
+    assert len(rows) == len(small) // len(real) * (len(real) + len(filler))
+    assert_same_rows([r for r in rows if not r.entity.startswith("zz")], small, "real entities")
     assert all(r.mentions == 0 for r in rows if r.entity.startswith("zz"))
 
 
@@ -39,6 +27,5 @@ def test_alias_shared_by_two_entities_and_substring_aliases(spark):
                                "ts STRING, text STRING").selectExpr("to_timestamp(ts) AS ts", "text")
     ents = [Entity("a", "party", ("ur", "zubiria"), "A"), Entity("b", "candidate", ("zubiria",), "B"),
             Entity("c", "party", ("",), "C")]
-    got = {(r.entity, r.mentions) for r in M.count_per_window_by_token(df, ents, 60, fill_zeros=True).collect()}
-    want = {(r.entity, r.mentions) for r in M.unpivot_sums(M.window_sums(df, ents, 60), ents).collect()}
-    assert got == want == {("a", 3), ("b", 1), ("c", 4)}
+    got = {(r.entity, r.mentions) for r in M.count_per_window(df, ents, 60).collect()}
+    assert got == {("a", 3), ("b", 1), ("c", 4)}
