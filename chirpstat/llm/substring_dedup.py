@@ -34,7 +34,7 @@ from chirpstat.llm.common import carried, restored, row_key, stored
 from chirpstat.llm.suffix_sort import repeated_passages
 from chirpstat.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20  # most text whose suffixes one task sorts together
+BLOCK_BYTES = 4 << 20  # most text whose suffixes one task sorts together
 CROWDED = 20_000  # runs of one anchor beyond which its passages are counted instead
 
 
