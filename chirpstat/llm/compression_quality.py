@@ -87,14 +87,17 @@ def _dictionary(texts: list[bytes]) -> bytes:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], list[bytes]]:
-    """Bounded lists of good and bad texts for the fit."""
+    """Bounded lists of good and bad texts for the fit.
+
+    The ids are chosen from the labels alone, so only the chosen texts are moved.
+    """
     known = labels.where("quality IN (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
-    texts = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", F.col("text").cast("binary").alias("text"))
     sides = []
     for quality in (1, 0):
-        rows = (texts.join(known.where(F.col("quality") == quality), "doc_id")
-                .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE).select("text").collect())
-        sides.append([bytes(r.text) for r in rows])
+        chosen = known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id")).limit(SAMPLE).select("doc_id")
+        rows = (docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).join(F.broadcast(chosen), "doc_id")
+                .select(F.col("text").cast("binary").alias("text")).limit(SAMPLE).collect())
+        sides.append(sorted(bytes(r.text) for r in rows))
     return sides[0], sides[1]
 
 
@@ -117,6 +120,6 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out from the fit."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
-    model = fit(*labelled_sample(docs.where(~held_out), read_table(spark, sf_dir, "labels")))
+    model = fit(*labelled_sample(docs.where(~held_out), read_table(spark, sf_dir, "labels").where(~held_out)))
     return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                                (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
