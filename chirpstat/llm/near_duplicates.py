@@ -5,8 +5,9 @@ of ``PERCENT`` or more; linked documents form components.
 
 Linked sets differ in few shingles. If the range of shingle hashes is cut into more
 parts than that, at least one part is equal in both. Each set thus
-gets one key per part, and every link joins two sets with a common key. Documents connected by
-keys are a group of similar documents. Within a group a token-group matrix (see
+gets one key per part, and every link joins two sets with a common key. Parts with hardly
+any shingles are equal by chance, so there are some more parts than needed and a set's
+smallest ones get no key. Documents connected by keys are a group of similar documents. Within a group a token-group matrix (see
 ``token_groups``) finds the links. Groups too large for a task are compared in pairs
 of blocks.
 
@@ -34,8 +35,9 @@ from chirpstat.llm.substring_dedup import squeezed
 from chirpstat.llm.token_groups import TokenGroups
 from chirpstat.sources.tables import read_table
 
-SHINGLE = 3
-PERCENT = 90
+SHINGLE = 5
+PERCENT = 80
+SPARE = 8  # one part in so many may go without a key
 TASK_SETS = 2048  # sets that one task compares with one another
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,16 +75,24 @@ def _classes(percent: int, most: int = 1 << 40) -> np.ndarray:
 
 
 def part_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts, for its own size class and the next larger one."""
+    """Keys of a set's parts, for its own size class and the next larger one.
+
+    Linked sets have more than ``spare`` parts in common. Of these, the largest is
+    among the parts of either set that are not smaller than ``least``.
+    """
     sums = np.append(np.uint64(0), np.cumsum(mix(tokens * _ODD[3])))
     own, keys = int(np.searchsorted(classes, len(tokens), "right")), []
     for size_class in (own, own + 1):
         # Most shingles in which linked sets below the class's upper bound can differ.
         differ = 2 * (int(classes[size_class]) - 1) * (100 - percent) // (100 + percent)
-        edges = np.arange(1, differ + 1, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // (differ + 1))
+        spare = -(-differ // SPARE)
+        parts = differ + 1 + spare
+        edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cuts = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-        part = np.arange(differ + 1, dtype=np.uint64) * _ODD[1] + np.uint64(size_class) * _ODD[2]
-        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + part))
+        sizes = np.diff(cuts)
+        least = np.partition(sizes, spare)[spare]
+        part = np.arange(parts, dtype=np.uint64) * _ODD[1] + np.array([size_class], np.uint64) * _ODD[2]
+        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + part)[sizes >= least])
     return np.concatenate(keys)
 
 
@@ -175,5 +185,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Shingle count and near-duplicate component of every document."""
-    return near_duplicate_components(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("_key", "component")
+    """Count of three-word shingles and near-duplicate component, at a similarity of 0.9, of every document."""
+    return near_duplicate_components(read_table(spark, sf_dir, "documents").select("doc_id", "text"), size=3, percent=90).drop("_key", "component")

@@ -77,24 +77,35 @@ def test_suffix_order_finds_every_repeat():
         assert repeated_passages(pieces, counts, span).tolist() == [seen[p] > 1 for p in passages]
 
 
-def _shingles(text: str | None) -> frozenset:
+def _shingles(text: str | None, size: int) -> frozenset:
     words = (text or "").encode().lower().split()
-    return frozenset(zip(words, words[1:], words[2:])) if len(words) > 2 else frozenset([tuple(words)] if words else [])
+    return frozenset(tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1))))
 
 
-@pytest.mark.parametrize("task_sets", [2048, 1])
-def test_near_duplicates_match_all_pairs(docs, rows, task_sets):
-    sets = [_shingles(r[1]) for r in rows]
+@pytest.mark.parametrize("size, percent, task_sets", [(3, 90, 2048), (3, 90, 1), (5, 80, 2048)])
+def test_near_duplicates_match_all_pairs(docs, rows, size, percent, task_sets):
+    sets = [_shingles(r[1], size) for r in rows]
     label = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 label = [label[i] if x == label[j] else x for x in label]
     least = {x: min((r[0] for r, y in zip(rows, label) if y == x and r[0] is not None), default=None) for x in label}
-    found = near_duplicates.near_duplicate_components(docs, task_sets=task_sets).select("doc_id", "n_shingles", "component_id").collect()
+    found = near_duplicates.near_duplicate_components(docs, size, percent, task_sets).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(repr((r[0], len(s), least[x])) for r, s, x in zip(rows, sets, label))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_have_a_part_key_in_common(percent):
+    rng, classes = np.random.default_rng(2), near_duplicates._classes(percent)
+    for size in [*range(1, 60), 300, 2000] * 5:
+        tokens = rng.integers(0, 1 << 63, 2 * size, np.uint64) * np.uint64(2)
+        shared = -(-percent * size // 100)  # of ``size`` tokens in all: as different as linked sets can be
+        cut = rng.integers(shared, size + 1)
+        a, b = np.sort(tokens[:cut]), np.sort(np.concatenate([tokens[:shared], tokens[cut:size]]))
+        assert np.intersect1d(near_duplicates.part_keys(a, classes, percent), near_duplicates.part_keys(b, classes, percent)).size
+
+
 def test_token_groups_connect_what_all_pairs_connect():
     rng = np.random.default_rng(1)
     base = np.arange(200, dtype=np.uint64)
