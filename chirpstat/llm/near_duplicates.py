@@ -136,7 +136,8 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
     sets = (prints.where("n_shingles > 0").groupBy("digest")
             .agg(F.min(F.struct("row", "_key")).alias("one"), F.min("doc_id").alias("least")))
     sets = stored(sets.select("digest", F.col("one.row").alias("node"), F.col("one._key").alias("_key"), "least"), "distinct-sets")
-    keys = prints.select("row", F.explode("keys").alias("key"))
+    # The keys are most of the data. Dealt out here, they are shuffled once for both uses.
+    keys = prints.select("row", F.explode("keys").alias("key")).where("row IS NOT NULL AND key IS NOT NULL").repartition("key")
     shared = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("key", "first")
     touching = keys.join(shared, "key").where("row != first").select("row", "first").distinct()
     of_row = prints.where("n_shingles > 0").select("row", "digest").join(sets.select("digest", "node"), "digest")
