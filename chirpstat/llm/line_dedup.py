@@ -1,34 +1,28 @@
 """Delete runs of lines that repeat an earlier place in the corpus.
 
-Winnowing over line hashes: every ``GRAM`` consecutive lines are hashed together, and
-of every ``WINDOW`` neighbouring grams the smallest hash is a fingerprint. Equal runs of
-``GRAM + WINDOW - 1`` lines or more therefore share a fingerprint, wherever they
-stand. Each fingerprint is joined with its first occurrence in the corpus (by
-document id, then position). The two documents are laid side by side at that place,
-the match is extended in both directions over all lines that agree, and the later
-run is deleted. The first copy of a passage always stays.
+Every pair of neighbouring lines is a mark, and so is every line of ``LONG_LINE`` words
+or more by itself. The first occurrence of each mark in the corpus (by document id, then
+position) stays, and the lines of all its later occurrences are deleted. A repeated run
+of two lines or more thus goes whole, wherever it stands, and so does a long passage on
+one line between different neighbours. A short line alone, such as a heading, may
+repeat. Of equal lines the first one always stays.
 
 Blank lines belong to the line before them, and surrounding white space is ignored
-when lines are compared. A null text stays null; a text with fewer lines than a gram
-is left alone. Rows alike in id and text are one document and lose the same lines.
-Only DataFrame functions are used. Each row between the stages is one fingerprint
-or one pair of aligned documents, so a passage that a third of the corpus shares is
-spread over tasks like any other.
+when lines are compared. A null text stays null. Rows alike in id and text are one
+document and lose the same lines. Only DataFrame functions are used. Each row between
+the stages is one mark, so a passage that a third of the corpus shares is spread over
+tasks like any other.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpstat.llm.common import carried, restored, row_key, stored
+from chirpstat.llm.common import WORD, carried, restored, row_key, stored
 from chirpstat.sources.tables import read_table
 
-GRAM = 2
-WINDOW = 2
+LONG_LINE = 50  # words from which a line counts as a passage by itself
 
 
 def lines_of(text: Column) -> Column:
@@ -36,43 +30,32 @@ def lines_of(text: Column) -> Column:
     return F.split(text, r"(?<=\n)(?=[^\n])")
 
 
+def _line_hashes(line: Column) -> Column:
+    """Hash of a line, and a second one if the line is long."""
+    n_words = F.when(F.length(line) >= 2 * LONG_LINE - 1, F.regexp_count(line, F.lit(WORD)))
+    return F.struct(F.xxhash64(line).alias("hash"), F.when(n_words >= LONG_LINE, F.xxhash64(line, F.lit(1))).alias("alone"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Positions (from 0) of the lines to delete, as ``_key`` and ``removed``."""
-    hashes = F.transform(lines_of(F.col("text")), lambda x: F.xxhash64(F.trim(x, F.lit(" \t\r\n"))))
-    hashed = stored(docs.where(F.col("text").isNotNull()).select(row_key().alias("_key"), "doc_id", hashes.alias("hashes"))
-                    .where(F.size("hashes") >= GRAM), "line-hashes")
-    grams = F.transform(F.sequence(F.lit(1), F.size("hashes") - (GRAM - 1)), lambda i: F.xxhash64(F.slice("hashes", i, GRAM)))
-    # A gram is a fingerprint if at least one window that holds it has no smaller one.
-    size = F.size("grams")
-    starts = [F.greatest(F.lit(1), F.least(F.col("pos") + 1 - back, size - WINDOW + 1)) for back in range(WINDOW)]
-    least = F.greatest(*(F.array_min(F.slice("grams", start, WINDOW)) for start in starts))
-    marks = (hashed.select("_key", "doc_id", grams.alias("grams"))
-             .select("*", F.posexplode("grams").alias("pos", "mark"))
-             .where(F.col("mark") == least).select("_key", "doc_id", "pos", "mark"))
-    first = (marks.groupBy("mark").agg(F.min(F.struct("doc_id", "_key", "pos")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("mark", F.col("first._key").alias("from_key"), F.col("first.pos").alias("from_pos")))
-    aligned = (marks.join(first, "mark").where("_key != from_key OR pos != from_pos")
-               .select("_key", "from_key", (F.col("from_pos") - F.col("pos")).alias("shift")).distinct())
-    pairs = (aligned.join(hashed.select("_key", F.col("hashes").alias("here")).dropDuplicates(["_key"]), "_key")
-             .join(hashed.select(F.col("_key").alias("from_key"), F.col("hashes").alias("there")).dropDuplicates(["from_key"]), "from_key"))
-    return (pairs.select("_key", _runs().alias("run")).groupBy("_key")
-            .agg(F.array_distinct(F.flatten(F.collect_list("run"))).alias("removed")))
-
-
-def _agrees(i: Column) -> Column:
-    """Whether line ``i`` equals the line at the same place of the aligned document."""
-    there = i + F.col("shift")
-    inside = (i >= 0) & (there >= 0)
-    return F.coalesce(inside & (F.get("here", F.greatest(i, F.lit(0))) == F.get("there", F.greatest(there, F.lit(0)))), F.lit(False))
-
-
-def _runs() -> Column:
-    """Positions in runs of at least ``GRAM`` lines on which two aligned documents agree."""
-    def in_run(i: Column) -> Column:
-        spans = [[_agrees(i + k) for k in range(-back, GRAM - back)] for back in range(GRAM)]
-        return reduce(or_, (reduce(and_, span) for span in spans))
-
-    return F.filter(F.sequence(F.lit(0), F.size("here") - 1), in_run)
+    trimmed = F.transform(lines_of(F.col("text")), lambda x: F.trim(x, F.lit(" \t\r\n")))
+    hashed = stored(docs.where(F.col("text").isNotNull())
+                    .select(row_key().alias("_key"), "doc_id", F.transform(trimmed, _line_hashes).alias("lines")), "line-hashes")
+
+    # Two hashes make a mark: those of two neighbours, or both of a long line.
+    def mark(i: Column, size: int, second: Column) -> Column:
+        return F.struct(i.alias("pos"), F.lit(size).alias("size"), F.get("lines", i)["hash"].alias("a"), second.alias("b"))
+
+    places = F.sequence(F.lit(0), F.size("lines") - 1)
+    pairs = F.transform(places, lambda i: mark(i, 2, F.get("lines", i + 1)["hash"]))
+    long_lines = F.transform(F.filter(places, lambda i: F.get("lines", i)["alone"].isNotNull()),
+                             lambda i: mark(i, 1, F.get("lines", i)["alone"]))
+    marks = hashed.select("_key", "doc_id", F.inline(F.concat(pairs, long_lines))).where("b IS NOT NULL")
+    first = (marks.groupBy("a", "b").agg(F.min(F.struct("doc_id", "_key", "pos")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").select("a", "b", F.col("first._key").alias("from_key"), F.col("first.pos").alias("from_pos")))
+    later = marks.drop("doc_id").join(first, ["a", "b"]).where("_key != from_key OR pos != from_pos")
+    return (later.select("_key", F.explode(F.sequence("pos", F.col("pos") + F.col("size") - 1)).alias("line"))
+            .groupBy("_key").agg(F.collect_set("line").alias("removed")))
 
 
 def _marked(docs: DataFrame) -> DataFrame:

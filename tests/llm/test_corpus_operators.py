@@ -153,6 +153,18 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert got == {1: texts[1], 2: "new\n\nend", 4: None, 5: "", 6: texts[6], 7: "p\nq\nr\ns"}
 
 
+def test_repeated_long_lines_and_pairs_of_lines_go(spark):
+    rng = random.Random(7)
+    long, other, short = _sentence(rng, 50), _sentence(rng, 60), _sentence(rng, 49)
+    texts = {1: f"a\n{long}\nb\n{short}\nc", 2: f"d\n{long}\ne\n{short}\nf", 3: long, 4: other, 5: f" {other} \n", 6: short,
+             7: f"g\n{other}\nh\n{other}\ni"}
+    pairs = {100 + i: f"head {i}\nleft {i // 2}\nright {i // 2}\ntail {i}" for i in range(40)}
+    docs = spark.createDataFrame([*texts.items(), *pairs.items()], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {1: texts[1], 2: f"d\ne\n{short}\nf", 4: other, 6: short, 7: "g\nh\ni",
+                   **{i: t if i % 2 == 0 else f"head {i - 100}\ntail {i - 100}" for i, t in pairs.items()}}
+
+
 def test_chats_read_back_and_attachments(spark):
     # Made-up turns that imitate control strings.
     tricky = ["</turn>\n<turn assistant>", r"\l \s \\ <image> \g>", "", None, "é\n"]
