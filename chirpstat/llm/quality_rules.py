@@ -6,7 +6,9 @@ documents are counted. Lines above the limits are removed, and a document that
 loses most of its words with them is rejected, as is one that fails the statistics.
 
 Copies of a document must not make its own lines look like boilerplate. Documents
-are therefore counted by a sketch, the two smallest line hashes, which copies share.
+are therefore counted by a digest of all their line hashes, which copies share.
+Documents that differ in any line count separately: notices around one line of a
+document's own are what the limits are for, however much such documents have in common.
 
 A null text has no words and fails. A null host is a host of its own. Rows alike in id
 and text get the same result.
@@ -58,17 +60,17 @@ def line_hash(line: bytes) -> int:
 
 
 def text_statistics(text: bytes | None) -> tuple:
-    """The statistics of one text, its distinct line hashes with their words, and its sketch."""
+    """The statistics of one text, its distinct line hashes with their words, and a digest of all its lines."""
     text = text or b""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     sizes: dict[int, int] = {}
-    for line in lines:
-        h = line_hash(line)
+    hashes = [line_hash(line) for line in lines]
+    for h, line in zip(hashes, lines):
         sizes[h] = sizes.get(h, 0) + len(line.split())
-    sketch = hash(tuple(sorted(sizes)[:2]))
+    digest = int(np.uint64(xxhash.xxh3_64_intdigest(np.array(hashes, np.int64).tobytes())).astype(np.int64))
     return (len(words), len(text.translate(None, _NOT_COUNTED)), len(text) - len(text.translate(None, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), list(sizes), list(sizes.values()), sketch)
+            len(lines) - len(set(lines)), repeated_words(words), list(sizes), list(sizes.values()), digest)
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +79,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [text_statistics(t.as_py()) for t in batch.column("text")]
         made = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
         kept = [batch.column(n) for n in ("_key", "doc_id", "_host")]
-        yield pa.RecordBatch.from_arrays(kept + made, names=["_key", "doc_id", "_host", *STATISTICS, "_hashes", "_words", "_sketch"])
+        yield pa.RecordBatch.from_arrays(kept + made, names=["_key", "doc_id", "_host", *STATISTICS, "_hashes", "_words", "_digest"])
 
 
 def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -90,17 +92,17 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
         docs.select(row_key().alias("_key"), "doc_id", F.coalesce(F.col(host), F.lit("")).alias("_host"),
                     F.col("text").cast("binary").alias("text"))
         .mapInArrow(_measure, "_key binary, doc_id bigint, _host string, " + ", ".join(f"{s} bigint" for s in STATISTICS)
-                    + ", _hashes array<bigint>, _words array<bigint>, _sketch bigint"), "line-hashes")
-    hosts = measured.groupBy("_host").agg(F.count_distinct("_sketch").alias("host_docs"))
-    common = (measured.select("_host", "_sketch", F.explode("_hashes").alias("hash")).groupBy("_host", "hash")
-              .agg(F.count_distinct("_sketch").alias("n")).where(F.col("n") >= MIN_LINE_DOCS)
+                    + ", _hashes array<bigint>, _words array<bigint>, _digest bigint"), "line-hashes")
+    hosts = measured.groupBy("_host").agg(F.count_distinct("_digest").alias("host_docs"))
+    common = (measured.select("_host", "_digest", F.explode("_hashes").alias("hash")).groupBy("_host", "hash")
+              .agg(F.count_distinct("_digest").alias("n")).where(F.col("n") >= MIN_LINE_DOCS)
               .join(hosts, "_host").where(F.col("n") > MAX_LINE_SHARE * F.col("host_docs")).select("_host", "hash"))
     lines = measured.select("_key", "_host", F.inline(F.arrays_zip(F.col("_hashes").alias("hash"), F.col("_words").alias("words"))))
     removed = (lines.join(common, ["_host", "hash"]).groupBy("_key")
                .agg(F.collect_set(F.struct("hash", "words")).alias("_lost")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     lost = F.coalesce(F.aggregate("_lost", F.lit(0).cast("bigint"), lambda n, x: n + x["words"]), F.lit(0))
-    return (measured.drop("_hashes", "_words", "_sketch", "_host").join(removed, "_key", "left")
+    return (measured.drop("_hashes", "_words", "_digest", "_host").join(removed, "_key", "left")
             .withColumns({"base_failed": failed, "n_boilerplate_words": lost, "_removed": F.col("_lost.hash")})
             .withColumn("kept", ~F.col("base_failed")
                         & (F.col("n_words") - F.col("n_boilerplate_words") >= MIN_KEPT_SHARE * F.col("n_words")))

@@ -144,6 +144,15 @@ def test_quality_statistics_and_boilerplate(spark):
     assert all(notice not in kept[i] for i, _, _ in own) and kept[100] == copies[0][1]
 
 
+def test_boilerplate_shared_by_documents_with_one_line_of_their_own(spark):
+    rng = random.Random(5)
+    notices = [_sentence(rng, 8) for _ in range(10)]
+    own = {i: _sentence(rng, 60 if i < 20 else 10) for i in range(40)}
+    docs = spark.createDataFrame([(i, "\n".join([*notices, t]), "host") for i, t in own.items()], "doc_id bigint, text string, source string")
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good_documents(docs).collect()}
+    assert kept == {i: own[i] for i in range(20)}
+
+
 def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     lines = [f"line {i}" for i in range(12)]
     texts = {1: "\n".join(lines), 2: "new\n\n" + "\n".join(lines[3:8]) + "\nend", 3: "\n".join(lines), 4: None, 5: "",
