@@ -155,12 +155,15 @@ def grid(counts: DataFrame, entities: Sequence[Entity], window_seconds: int,
     between included, crossed with every entity of the dictionary, zero where
     nothing was counted. ``first_n`` keeps windows 1..n only. The grid is built
     from a one-row aggregate and the dictionary literal, then added to the
-    counts with a union and one aggregation; no join is needed.
+    counts with a union and one aggregation; no join is needed. Spans of about
+    a day are dealt to all cores before their windows are made, as one post with
+    a date far off makes millions of them.
     """
     spark = counts.sparkSession
     if not entities:
         return spark.createDataFrame([], "window_start TIMESTAMP, window_no INT, entity STRING, mentions BIGINT")
     step = int(window_seconds)
+    span = max(86400 // step, 1) * step
     names = F.array(*[F.lit(e.entity) for e in entities])
     secs = epoch_seconds("window_start")
     bounds = counts.agg(F.min(secs).alias("_lo"), F.max(secs).alias("_hi"))
@@ -169,8 +172,11 @@ def grid(counts: DataFrame, entities: Sequence[Entity], window_seconds: int,
     if first_n is not None:
         last_kept = F.col("_lo") + F.lit((first_n - 1) * step)
         hi = last_kept if through_n else F.least(hi, last_kept)
-    zeros = (bounds.where(F.col("_lo").isNotNull())
-             .select(F.explode(F.sequence(F.col("_lo"), hi, F.lit(step))).alias("_s"))
+    spans = (bounds.where(F.col("_lo").isNotNull()).select("_lo", hi.alias("_hi"))
+             .select("_hi", F.explode(F.sequence("_lo", "_hi", F.lit(span))).alias("_from"))
+             .repartition(spark.sparkContext.defaultParallelism))
+    last = F.least(F.col("_hi"), F.col("_from") + F.lit(span - step))
+    zeros = (spans.select(F.explode(F.sequence("_from", last, F.lit(step))).alias("_s"))
              .select("_s", F.explode(names).alias("entity"), F.lit(0).cast("bigint").alias("mentions")))
     kept = counts.select(secs.alias("_s"), "entity", "mentions")
     if first_n is not None:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
+from chirpstat.operators import mentions
 from chirpstat.plans import archive, feed
+from chirpstat.sources.settings import Entity
 from conftest import data_dir
 
 
@@ -56,6 +59,19 @@ def test_mention_counts_shuffle_once(spark):
     assert "partial_sum" in text
 
 
+def test_grid_deals_out_days_before_it_makes_their_windows(spark):
+    first, last, step = dt.datetime(1970, 1, 1, 5, tzinfo=dt.UTC), dt.datetime(2026, 3, 2, 2, tzinfo=dt.UTC), 5 * 3600
+    n = int((last - first).total_seconds()) // step + 1
+    last = first + dt.timedelta(seconds=(n - 1) * step)
+    counts = spark.createDataFrame([(first, "a", 2), (last, "b", 3)], "window_start timestamp, entity string, mentions bigint")
+    grid = mentions.grid(counts, [Entity(e, "party", (e,), e) for e in "ab"], step)
+    text = plan_of(grid)
+    assert text.rindex("explode(sequence(") > text.index("RoundRobinPartitioning") > text.index("explode(sequence(")
+    rows = {(r.window_no, r.entity): r.mentions for r in grid.collect()}
+    assert set(rows) == {(i, e) for i in range(1, n + 1) for e in "ab"}
+    assert {k: v for k, v in rows.items() if v} == {(1, "a"): 2, (n, "b"): 3} and grid.count() == 2 * n
+
+
 def test_top_k_limits_before_the_shuffle(spark):
     text = plan_of(feed.top_hashtags(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
