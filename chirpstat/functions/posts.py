@@ -22,7 +22,8 @@ CORRUPT = "_corrupt"
 
 # The fields of a post the analyses read. Unlisted fields are skipped by the
 # parser; ``retweeted`` is a variant so a stray type never rejects a line.
-# A line is read as the only element of an array, so text around one object shows.
+# A line is read as the middle one of three array elements. The others hold a hash of the
+# line as their id, so a line that closes the array or adds elements shows.
 POSTS = "posts"
 POST_SCHEMA = (
     f"{POSTS} ARRAY<STRUCT<id: BIGINT, text: VARIANT, timestamp_ms: VARIANT, created_at: VARIANT, retweeted: VARIANT, "
@@ -41,10 +42,12 @@ NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def parse_post(value: Column | str) -> Column:
-    """The objects of a line, normally one, and whether it could not be parsed."""
+    """``line``: the line's objects between two marks, and whether parsing failed; ``mark``: the marks' id."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.concat(F.lit(f'{{"{POSTS}":['), v, F.lit("]}")), POST_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    mark = F.xxhash64(v)
+    wrapped = F.concat(F.lit(f'{{"{POSTS}":[{{"id":'), mark, F.lit("},"), v, F.lit(',{"id":'), mark, F.lit("}]}"))
+    line = F.from_json(wrapped, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.struct(line.alias("line"), mark.alias("mark"))
 
 
 def _kind(variant: Column) -> Column:
@@ -70,22 +73,25 @@ def string_field(variant: Column) -> Column:
     return F.when(_kind(variant) == "STRING", variant.cast("string"))
 
 
-def post_columns(parsed: Column | str) -> dict[str, Column]:
-    """Named columns derived from the parsed struct, including ``status``.
+def post_columns(parsed: Column | str, value: Column | str) -> dict[str, Column]:
+    """Named columns derived from the parsed struct of the line ``value``, including ``status``.
 
     Status, first that applies: ``malformed`` (blank, broken, not one object,
     or a present non-null field of the wrong JSON type; a number as ``text`` is
-    allowed), ``missing_text``, ``missing_time``, else ``valid``.
+    allowed), ``missing_text``, ``missing_time``, else ``valid``. A number as
+    ``text`` keeps all digits of whole numbers; a fraction loses closing zeros.
     """
-    line = F.col(parsed) if isinstance(parsed, str) else parsed
-    p = F.get(line[POSTS], F.lit(0))
+    both = F.col(parsed) if isinstance(parsed, str) else parsed
+    line, mark = both["line"], both["mark"]
+    marked = (F.size(line[POSTS]) == 3) & (F.get(line[POSTS], F.lit(0))["id"] == mark) & (F.get(line[POSTS], F.lit(2))["id"] == mark)
+    p = F.get(line[POSTS], F.lit(1))
     text_v = p["text"]
     ts_ms_v = p["timestamp_ms"]
     created_v = p["created_at"]
     text_kind = _kind(text_v)
     ts = event_time(string_field(ts_ms_v), string_field(created_v))
     wrong_type = (
-        line[CORRUPT].isNotNull() | (F.size(line[POSTS]) != 1)
+        line[CORRUPT].isNotNull() | ~F.coalesce(marked, F.lit(False))
         | ~(_absent_or_null(ts_ms_v) | (_kind(ts_ms_v) == "STRING"))
         | ~(_absent_or_null(created_v) | (_kind(created_v) == "STRING"))
         | ~(_absent_or_null(text_v) | (text_kind == "STRING") | text_kind.rlike(NUMERIC_KINDS))
@@ -99,7 +105,7 @@ def post_columns(parsed: Column | str) -> dict[str, Column]:
         "status": status,
         "id": p["id"],
         "ts": ts,
-        "text": text_v.cast("string"),
+        "text": F.when(text_kind.rlike(NUMERIC_KINDS), F.get_json_object(value, "$.text")).otherwise(text_v.cast("string")),
         "followers": p["user"]["followers_count"],
         "hashtags": F.when(F.size(hashtag_texts) > 0, hashtag_texts),
         "retweeted": F.try_variant_get(p["retweeted"], "$", "boolean"),

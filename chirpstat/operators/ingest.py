@@ -25,7 +25,7 @@ def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """
     keep = [F.col(c) for c in lines.columns]
     parsed = lines.select(*keep, F.inline(F.array(F.struct(P.parse_post(value_col).alias(PARSED)))))
-    derived = P.post_columns(PARSED)
+    derived = P.post_columns(PARSED, value_col)
     return parsed.select(*keep, *[c.alias(n) for n, c in derived.items()])
 
 

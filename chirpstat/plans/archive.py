@@ -7,12 +7,13 @@ copies resolved to the greatest ``_id``.
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstat.functions.text import count_matching, hashtags_of, mention_tokens
-from chirpstat.functions.windows import utc_date
+from chirpstat.functions.windows import utc_date, window_start
 from chirpstat.operators import archive as A
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import mentions as M
@@ -97,9 +98,14 @@ def lost_extended_hashtags(spark: SparkSession, base: str) -> DataFrame:
     return A.lost_hashtags(_posts(spark, base, ("text", "full_text")))
 
 
-def write_window_counts(counts: DataFrame, path: str) -> None:
+WINDOW_COUNT_SCHEMA = "window_start TIMESTAMP, hashtag STRING, count BIGINT, window_date DATE"
+
+
+def write_window_counts(counts: DataFrame, path: str, span: tuple[datetime, datetime] | None = None) -> None:
     """Write window counts partitioned by UTC window date, replacing only the windows given.
 
+    With a ``span`` of recomputed times, all windows that start within it are replaced, also
+    those that no longer have a hashtag; without one, only the windows of ``counts``.
     The other windows of the same dates are read first, stored aside and written
     back with the new ones; other dates are not touched, so reruns are idempotent.
     The rebalance hint gathers a date in few files and splits a large one over tasks.
@@ -107,10 +113,18 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
     spark = counts.sparkSession
     if matching_paths(spark, f"{path}/window_date=*"):
         counts = materialize(counts)
-        dates = [r[0] for r in counts.select(utc_date("window_start")).distinct().collect()]
-        kept = (spark.read.parquet(path).where(F.col("window_date").isin(dates))
-                .join(counts.select("window_start").distinct(), "window_start", "left_anti"))
-        counts = counts.unionByName(materialize(kept.select(*counts.columns)))
+        stored = spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(path)
+        within = F.lit(False) if span is None else F.col("window_start").between(*map(F.lit, span))
+        windows = materialize(counts.select("window_start").unionByName(stored.where(within).select("window_start")).distinct())
+        dates = [r[0] for r in windows.select(utc_date("window_start")).distinct().collect()]
+        same_dates = stored.where(F.col("window_date").isin(dates))
+        kept = materialize(same_dates.join(windows, "window_start", "left_anti").select(*counts.columns))
+        emptied = (same_dates.select("window_date").distinct()
+                   .join(counts.unionByName(kept).select(utc_date("window_start").alias("window_date")).distinct(), "window_date", "left_anti"))
+        # A partition is only replaced by rows, so a date without any gets one that readers skip.
+        blanks = emptied.select(F.timestamp_seconds(F.unix_date("window_date") * 86400).alias("window_start"), F.lit(None).cast("string").alias("hashtag"),
+                                F.lit(0).cast("bigint").alias("count"))
+        counts = counts.unionByName(kept).unionByName(materialize(blanks))
     (counts.withColumn("window_date", utc_date("window_start"))
      .hint("rebalance", "window_date")
      .sortWithinPartitions("window_start", F.col("count").desc(), "hashtag")
@@ -118,12 +132,23 @@ def write_window_counts(counts: DataFrame, path: str) -> None:
      .partitionBy("window_date").parquet(path))
 
 
+def read_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``window_start, hashtag, count`` of a table written by ``write_window_counts``."""
+    return spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(path).where("hashtag IS NOT NULL").select("window_start", "hashtag", "count")
+
+
 def archive_backfill(spark: SparkSession, base: str, out: str | None = None,
                      preset: str = DEFAULT_PRESET) -> DataFrame:
-    """Recompute window hashtag counts from the archive into ``out`` and read them back."""
+    """Recompute window hashtag counts from the archive into ``out`` and read them back.
+
+    All windows from the earliest to the latest post are recomputed, whether or not they still have hashtags.
+    """
     out = out or fresh_dir(spark, "archive_backfill")
-    write_window_counts(archive_hashtag_counts(spark, base, preset), out)
-    return spark.read.parquet(out).select("window_start", "hashtag", "count")
+    seconds = load_preset(spark, base, preset).window_seconds
+    bounds = _posts(spark, base, ()).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    span = bounds.select(window_start("first", seconds), "last").first() or (None, None)
+    write_window_counts(_hashtag_counts(spark, base, seconds), out, None if span[0] is None else tuple(span))
+    return read_window_counts(spark, out)
 
 
 CARRIED_TOTALS_VIEW = "carried_hashtag_totals"
@@ -140,17 +165,24 @@ def carried_totals(prior: DataFrame, window_counts: DataFrame) -> DataFrame:
 def publish_snapshot(df: DataFrame, root: str, view: str) -> DataFrame:
     """Write ``df`` as a new snapshot folder under ``root`` and point ``view`` at it.
 
-    Snapshots are never modified after they are written; the global temporary
-    view switches to the new one in one catalog operation, so readers see the
-    old table or the new one, never a partial write.
+    Snapshots are never modified after they are written. A snapshot counts once its
+    success marker is there, which is written last, so every session that reads with
+    ``latest_snapshot`` sees the old table or the new one, never a partial write.
     """
     spark = df.sparkSession
-    path = f"{root}/snapshot={int(time.time() * 1000)}"
+    path = f"{root}/snapshot={time.time_ns()}"
     df.write.mode("errorifexists").parquet(path)
-    spark.read.parquet(path).createOrReplaceGlobalTempView(view)
+    spark.read.schema(df.schema).parquet(path).createOrReplaceGlobalTempView(view)
     return spark.table(f"global_temp.{view}")
 
 
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete snapshot under ``root``, from whichever session, or None."""
+    done = matching_paths(spark, f"{root}/snapshot=*/_SUCCESS")
+    newest = max(done, key=lambda path: int(path.split("/snapshot=")[1].split("/")[0]), default=None)
+    return None if newest is None else spark.read.parquet(newest.removesuffix("/_SUCCESS"))
+
+
 def merge_carried_totals(spark: SparkSession, base: str, out: str | None = None,
                          preset: str = DEFAULT_PRESET, view: str = CARRIED_TOTALS_VIEW) -> DataFrame:
     """Upsert the archive's hashtag counts into the totals carried from an earlier session."""

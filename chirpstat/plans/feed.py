@@ -22,6 +22,7 @@ from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_feed
 
 DEFAULT_PRESET = "notebook"
+LINE_STATUS_SCHEMA = "line_no BIGINT, arrived_at TIMESTAMP, value STRING, status STRING"
 
 
 def feed_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -43,12 +44,12 @@ def validate_records(spark: SparkSession, base: str, out: str | None = None) ->
      .select("line_no", "status", F.when(rejected, F.col("arrived_at")).alias("arrived_at"),
              F.when(rejected, F.col("value")).alias("value"))
      .write.mode("errorifexists").partitionBy("status").parquet(out))
-    return spark.read.parquet(out).select("line_no", "status")
+    return spark.read.schema(LINE_STATUS_SCHEMA).parquet(out).select("line_no", "status")
 
 
 def quarantine(spark: SparkSession, status_table: str) -> DataFrame:
     """Rejected lines (``line_no, status, arrived_at, value``) of a table written by ``validate_records``."""
-    return (spark.read.parquet(status_table).where(F.col("status") != VALID)
+    return (spark.read.schema(LINE_STATUS_SCHEMA).parquet(status_table).where(F.col("status") != VALID)
             .select("line_no", "status", "arrived_at", "value"))
 
 
@@ -249,9 +250,11 @@ def mention_matrix(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET,
 def merge_hashtag_counts(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET,
                          a: datetime | None = None, b: datetime | None = None) -> DataFrame:
     """Hashtag counts of windows ``a`` and ``b`` added (default: earliest two with hashtags)."""
+    if (a is None) != (b is None):
+        raise ValueError("give both windows or neither")
     p = load_preset(spark, base, preset)
     counts = materialize(H.count_per_window(feed_posts(spark, base), p.window_seconds))
-    if a is None or b is None:
+    if a is None:
         return H.merge_windows(counts)
     return H.merge_counts([counts.where(F.col("window_start") == F.lit(a)),
                            counts.where(F.col("window_start") == F.lit(b))])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import ingest
 from chirpstat.operators import mentions as M
-from chirpstat.plans.archive import write_window_counts
+from chirpstat.plans.archive import read_window_counts, write_window_counts
 from chirpstat.session import fresh_dir
 from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_feed
@@ -25,7 +25,7 @@ REPORT_WINDOWS = 5
 def _store(df: DataFrame, path: str) -> DataFrame:
     """Write a report table to a new folder (an existing one is an error) and read it back."""
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stored_posts(spark: SparkSession, base: str, out: str) -> DataFrame:
@@ -46,7 +46,7 @@ def script_receiver(spark: SparkSession, base: str, out: str | None = None, pres
     ents = load_entities(spark, base, p.entity_kind)
     posts = stored_posts(spark, base, out)
     write_window_counts(H.count_per_window(posts, p.window_seconds), f"{out}/hashtag_counts")
-    window_counts = spark.read.parquet(f"{out}/hashtag_counts").select("window_start", "hashtag", "count")
+    window_counts = read_window_counts(spark, f"{out}/hashtag_counts")
     _store(H.totals(window_counts), f"{out}/hashtag_totals")
     mentions = _store(M.count_per_window(posts, ents, p.window_seconds), f"{out}/mention_counts")
     M.latest_window(mentions).createOrReplaceGlobalTempView(LATEST_MENTIONS_VIEW)

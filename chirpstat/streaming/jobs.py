@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpstat.functions.posts import MALFORMED, VALID
 from chirpstat.functions.text import hashtags_of
-from chirpstat.functions.windows import utc_date, window_start
+from chirpstat.functions.windows import window_start
 from chirpstat.operators import hashtags as H
 from chirpstat.operators import ingest, keywords
 from chirpstat.operators import mentions as M
@@ -157,45 +157,39 @@ def stream_windowed_append(spark: SparkSession, base: str, preset: str = DEFAULT
 
 # ------------------------------------------------------------- rankings
 
-def top_updater(counts_table: str, top_table: str, k: int | None):
+TOP_SCHEMA = "window_start TIMESTAMP, rank INT, hashtag STRING, count BIGINT"
+
+
+def top_updater(counts_table: str, top_table: str, k: int | None, compact_every: int = DEFAULT_COMPACT_EVERY):
     """``foreachBatch`` function keeping a per-window top-k table current.
 
     Counts only grow, so a window's new top-k lies within its previous top-k
-    and the rows this batch updated; only those are ranked. The table is
-    partitioned by UTC date: each batch rewrites the dates it touched, with the
-    untouched windows of those dates carried over unchanged.
+    and the rows this batch updated; only those are ranked. A window never has
+    fewer ranks than before, so its rows are upserted by window and rank, and
+    windows that the batch did not touch are not written.
     """
+    put_counts = keyed_upsert(counts_table, ["window_start", "hashtag"], ["count"], compact_every)
+    put_top = keyed_upsert(top_table, ["window_start", "rank"], ["hashtag", "count"], compact_every)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()
         try:
-            write_batch(batch, counts_table, batch_id)
             updated = batch.select("window_start", "hashtag", "count")
-            touched = updated.select("window_start").distinct()
-            if _exists(spark, top_table):
-                dates = [r[0] for r in updated.select(utc_date("window_start")).distinct().collect()]
-                same_dates = (spark.read.parquet(top_table).where(F.col("window_date").isin(dates))
-                              .select("window_start", "rank", "hashtag", "count"))
-                same_dates.persist()
-                kept = same_dates.join(touched, "window_start", "left_anti")
-                previous = (same_dates.join(touched, "window_start", "left_semi")
-                            .select("window_start", "hashtag", "count")
-                            .join(updated, ["window_start", "hashtag"], "left_anti"))
-                candidates = previous.unionByName(updated)
-            else:
-                same_dates, kept, candidates = None, None, updated
-            fresh = H.top_per_window(candidates, k)
-            rows = fresh if kept is None else kept.unionByName(fresh)
-            (rows.withColumn("window_date", utc_date("window_start"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_date").parquet(top_table))
-            if same_dates is not None:
-                same_dates.unpersist()
+            put_counts(updated, batch_id)
+            previous = (read_top_hashtags(batch.sparkSession, top_table, upto=batch_id - 1).select("window_start", "hashtag", "count")
+                        .join(updated.select("window_start").distinct(), "window_start", "left_semi")
+                        .join(updated, ["window_start", "hashtag"], "left_anti"))
+            put_top(H.top_per_window(previous.unionByName(updated), k), batch_id)
         finally:
             batch.unpersist()
     return update
 
 
+def read_top_hashtags(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
+    """``window_start, rank, hashtag, count`` of a table kept by ``start_top_hashtags``."""
+    return read_keyed(spark, table, ["window_start", "rank"], ["hashtag", "count"], TOP_SCHEMA, upto)
+
+
 def start_top_hashtags(lines: DataFrame, counts_table: str, top_table: str, checkpoint: str,
                        window_seconds: int, k: int | None, bounded: bool = False,
                        interval: str = "1 second") -> StreamingQuery:
@@ -211,7 +205,7 @@ def stream_top_hashtags(spark: SparkSession, base: str, preset: str = DEFAULT_PR
     root = fresh_dir(spark, "stream_top_hashtags")
     run(start_top_hashtags(_feed(spark, base), f"{root}/counts", f"{root}/top", f"{root}/checkpoint",
                            p.window_seconds, p.top_k, bounded=True))
-    return spark.read.parquet(f"{root}/top").select("window_start", "rank", "hashtag", "count")
+    return read_top_hashtags(spark, f"{root}/top")
 
 
 LATEST_WINDOW_VIEW = "latest_window_hashtags"
@@ -254,11 +248,13 @@ def latest_publisher(table: str, view: str):
     return publish
 
 
-def _latest_published(spark: SparkSession, table: str, before_batch: int):
-    """Window and batch id of the newest snapshot written before ``before_batch`` (after a restart)."""
+def _latest_published(spark: SparkSession, table: str, before_batch: int | None):
+    """Window and batch id of the newest snapshot, before ``before_batch`` if one is given."""
     if not _exists(spark, table):
         return None, None
-    snaps = spark.read.parquet(table).where(F.col("batch_id") < before_batch)
+    snaps = spark.read.parquet(table)
+    if before_batch is not None:
+        snaps = snaps.where(F.col("batch_id") < before_batch)
     last = snaps.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None, None
@@ -269,7 +265,11 @@ def start_latest_window(lines: DataFrame, table: str, checkpoint: str, window_se
                         view: str = LATEST_WINDOW_VIEW, bounded: bool = False,
                         interval: str = "1 second") -> StreamingQuery:
     """Keep the latest window's hashtag counts published as a SQL-visible view."""
-    posts = ingest.valid_posts(lines)
+    spark, posts = lines.sparkSession, ingest.valid_posts(lines)
+    _, last = _latest_published(spark, table, None)
+    shown = (spark.createDataFrame([], HASHTAG_COUNT_SCHEMA) if last is None
+             else spark.read.schema(HASHTAG_COUNT_SCHEMA).parquet(batch_path(table, last)).where("hashtag IS NOT NULL"))
+    shown.createOrReplaceGlobalTempView(view)
     occ = posts.select(window_start("ts", window_seconds).alias("window_start"),
                        F.explode(F.concat(hashtags_of("text"), F.array(F.lit(None).cast("string")))).alias("hashtag"))
     counts = occ.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
@@ -289,17 +289,17 @@ def latest_window_sql(spark: SparkSession, base: str, preset: str = DEFAULT_PRES
 
 # ------------------------------------------------------------- mentions
 
-def mention_writer(table: str, entities: Sequence[Entity]):
+def mention_writer(table: str, entities: Sequence[Entity], windowed: bool = True, compact_every: int = DEFAULT_COMPACT_EVERY):
     """``foreachBatch`` function turning per-window entity sums into keyed rows."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(M.unpivot_sums(batch, entities), table, batch_id)
-    return write
+    upsert = keyed_upsert(table, ["window_start", "entity"] if windowed else ["entity"], ["mentions", "other_tokens"], compact_every)
+    return lambda batch, batch_id: upsert(M.unpivot_sums(batch, entities), batch_id)
 
 
 def start_mention_counts(lines: DataFrame, entities: Sequence[Entity], table: str, checkpoint: str,
                          window_seconds: int | None, bounded: bool = False,
                          interval: str = "1 second", name: str = "mention_counts",
-                         watermark_seconds: int | None = None) -> StreamingQuery:
+                         watermark_seconds: int | None = None,
+                         compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Mention counts of every entity in one pass, windowed or running, upserted by key.
 
     With ``watermark_seconds`` (windowed counts only) window state is dropped
@@ -310,7 +310,7 @@ def start_mention_counts(lines: DataFrame, entities: Sequence[Entity], table: st
         posts = posts.withWatermark("ts", f"{watermark_seconds} seconds")
     sums = M.window_sums(posts, entities, window_seconds)
     return (_writer(sums, name, checkpoint, bounded, interval, "update")
-            .foreachBatch(mention_writer(table, entities)).start())
+            .foreachBatch(mention_writer(table, entities, window_seconds is not None, compact_every)).start())
 
 
 MENTION_SCHEMA = "window_start TIMESTAMP, entity STRING, mentions BIGINT, other_tokens BIGINT"

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feed_lines", "tweets", "watch_entities", "run_presets", "prior_hashtag_totals")
+TABLES = ("feed_lines", "tweets", "watch_entities", "run_presets", "prior_hashtag_totals", "pages")
 
 
 def data_dir(name: str) -> str:

@@ -20,6 +20,7 @@ DATED = '{"id": 2, "text": "#b", "created_at": "%s"}'
 LINES = {
     GOOD: "valid", GOOD + "\r": "valid", DATED % "Sat Mar 07 20:00:00 +0000 2026": "valid",
     GOOD + " " + GOOD: "malformed", GOOD + "," + GOOD: "malformed", GOOD + " xyz": "malformed", GOOD + "}": "malformed",
+    GOOD + "]}": "malformed", GOOD + "]} xyz": "malformed", GOOD + '],"x":[{}': "malformed", GOOD + '],"posts":[' + GOOD: "malformed",
     GOOD.replace('"', "'"): "malformed", "": "malformed", " ": "malformed", "null": "malformed", "[1]": "malformed",
     GOOD.replace("0000000\"", "0000000\u2028\""): "missing_time", GOOD.replace("0000000\"", "0000000\u0085\""): "missing_time",
     GOOD.replace("0000000\"", "0000000\\n\""): "missing_time", GOOD.replace("#a hola", "5").replace('"5"', "5"): "valid",
@@ -33,6 +34,12 @@ def test_every_broken_line_has_its_status(spark):
     assert {r.value: r.status for r in ingest.classify_lines(lines).collect()} == LINES
 
 
+def test_numbers_as_text_keep_their_digits(spark):
+    digits = "123456789012345678901234567890123456789012"
+    lines = spark.createDataFrame([(GOOD.replace('"#a hola"', digits),)], "value STRING")
+    assert ingest.valid_posts(lines).first().text == digits
+
+
 def test_jobs_run_on_text_lines(spark):
     root = tempfile.mkdtemp(prefix="chirpstat-test-")
     os.mkdir(f"{root}/in")

@@ -48,7 +48,7 @@ def test_many_batches_mentions_and_top(spark, scratch):
                      feed.party_mentions(spark, base).collect(), "mentions")
     run(jobs.start_top_hashtags(feed_stream(spark, f"{root}/in", 1), f"{root}/c", f"{root}/top", f"{root}/ck2",
                                 p.window_seconds, p.top_k, bounded=True))
-    top = spark.read.parquet(f"{root}/top").select("window_start", "rank", "hashtag", "count")
+    top = jobs.read_top_hashtags(spark, f"{root}/top")
     assert_same_rows(top.collect(), feed.top_hashtags(spark, base).collect(), "top")
 
 
@@ -201,6 +201,6 @@ def test_live_receiver_runs_the_preset_analyses_on_one_source(spark, scratch):
         run(q)
     assert_same_rows(jobs.read_mention_counts(spark, f"{root}/out/mentions").collect(),
                      feed.candidate_mentions(spark, base, preset="script").collect(), "live mentions")
-    top = spark.read.parquet(f"{root}/out/top").select("window_start", "rank", "hashtag", "count")
+    top = jobs.read_top_hashtags(spark, f"{root}/out/top")
     assert_same_rows(top.collect(), feed.top_hashtags(spark, base, preset="script").collect(), "live top")
     assert spark.sql("SELECT count(*) FROM global_temp.latest_script").first()[0] >= 0
