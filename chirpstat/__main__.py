@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from chirpstat.plans import archive, feed, receivers
+from chirpstat.plans import archive, campaign, feed, receivers
 from chirpstat.session import build_session
 from chirpstat.streaming import jobs as streaming
 
-MODULES = (feed, archive, receivers, streaming)
+MODULES = (feed, archive, campaign, receivers, streaming)
 
 
 def available_jobs() -> dict:

@@ -21,6 +21,10 @@ def _fields() -> dict[str, Column]:
         "followers": F.col("user.followers_count"),
         "hashtags": F.when(F.size(tags) > 0, tags),
         "full_text": F.col("extended_tweet.full_text"),
+        "author": F.col("user.id"),
+        "screen_name": F.col("user.screen_name"),
+        "mentioned": F.transform(F.col("entities.user_mentions"), lambda m: m["id"]),
+        "replied_to": F.col("in_reply_to_user_id"),
     }
 
 
@@ -44,7 +48,7 @@ def posts_with(documents: DataFrame, derived: dict[str, Column], sources: Sequen
     """One row per post ``id``: ``id, ts`` and columns derived from each document.
 
     ``derived`` expressions read the document fields named in ``sources``
-    (``text``, ``full_text``, ``followers``, ``hashtags``) and are computed
+    (``text``, ``full_text``, ``author`` and others) and are computed
     per document before the copies are resolved, so the shuffle that picks the
     greatest ``_id`` moves only what the analysis needs (a hashtag array or a
     few counts) instead of whole texts. ``shared`` columns (a token array, say)

@@ -16,7 +16,7 @@ from chirpstat.functions.posts import VALID
 from chirpstat.functions.text import fold, hashtags_of, mention_tokens, space_tokens
 from chirpstat.functions.windows import window_start
 from chirpstat.operators import hashtags as H
-from chirpstat.operators import ingest, keywords, lateness, mentions as M, sketches
+from chirpstat.operators import ingest, keywords, lateness, mentions as M, report, sketches
 from chirpstat.session import fresh_dir, materialize
 from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_feed
@@ -332,3 +332,31 @@ def approx_hashtag_window_counts(spark: SparkSession, base: str, preset: str = D
     p = load_preset(spark, base, preset)
     occurrences = materialize(H.occurrences(feed_posts(spark, base), p.window_seconds))
     return sketches.count_min_per_window(occurrences)
+
+
+def window_report(spark: SparkSession, base: str, out: str | None = None, preset: str = "script") -> DataFrame:
+    """Every window's hashtags and tracked entities by count; written to ``out`` in that order.
+
+    The files of the report follow each other in reading order, as do the rows returned.
+    """
+    out = out or fresh_dir(spark, "window_report")
+    p = load_preset(spark, base, preset)
+    counts = report.section_counts(feed_posts(spark, base), load_entities(spark, base, p.entity_kind), p.window_seconds)
+    ordered = report.in_report_order(counts)
+    ordered.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(ordered.schema).parquet(out).orderBy("window_start", "section", "position")
+
+
+def entity_hashtag_share(spark: SparkSession, base: str, preset: str = DEFAULT_PRESET) -> DataFrame:
+    """Per window and party: the share of the posts mentioning the party that carry each hashtag."""
+    p = load_preset(spark, base, preset)
+    posts = ingest.computed_once(feed_posts(spark, base), ["ts"], _toks=mention_tokens("text"), _tags=F.array_distinct(hashtags_of("text")))
+    # The null tag counts every post once, with or without hashtags.
+    each = F.concat("_tags", F.array(F.lit(None).cast("string")))
+    pairs = (posts.select(window_start("ts", p.window_seconds).alias("window_start"), each.alias("_tags"),
+                          F.explode(M.mentioned_entities("_toks", load_entities(spark, base, "party"))).alias("entity"))
+             .select("window_start", "entity", F.explode("_tags").alias("hashtag")))
+    counts = materialize(pairs.groupBy("window_start", "entity", "hashtag").agg(F.count(F.lit(1)).alias("posts")))
+    every = counts.where("hashtag IS NULL").select("window_start", "entity", F.col("posts").alias("entity_posts"))
+    return (counts.where("hashtag IS NOT NULL").join(every, ["window_start", "entity"])
+            .withColumn("share", F.col("posts") / F.col("entity_posts")))

@@ -363,3 +363,21 @@ SELECT entity, window_no, window_start, mentions,
 NOTEBOOK_RECEIVER_SQL = with_feed(f""", {_hashtag_counts()},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, hashtag) AS rank FROM counts)
 SELECT hashtag, sum(count)::BIGINT AS count, count(*)::BIGINT AS windows FROM ranked WHERE rank <= 5 GROUP BY hashtag""")
+
+ENTITY_HASHTAG_SHARE_SQL = with_feed(f""",
+ptoks AS (SELECT line_no, unnest({mention_tokens_sql('text')}) AS token FROM posts),
+mentioning AS (SELECT DISTINCT p.line_no, e.entity FROM ptoks p JOIN watch_entities e
+               ON e.kind = 'party' AND len(list_filter(e.aliases, lambda a: contains(p.token, a))) > 0),
+placed AS (SELECT line_no, {window_sql('ts', 'notebook')} AS window_start FROM posts),
+every AS (SELECT window_start, entity, count(*) AS entity_posts FROM mentioning JOIN placed USING (line_no) GROUP BY ALL),
+tags AS (SELECT DISTINCT line_no, unnest({hashtags_sql('text')}) AS hashtag FROM posts)
+SELECT window_start, entity, hashtag, count(*)::BIGINT AS posts, any_value(entity_posts)::BIGINT AS entity_posts,
+       count(*) / any_value(entity_posts) AS share
+FROM mentioning JOIN placed USING (line_no) JOIN tags USING (line_no) JOIN every USING (window_start, entity) GROUP BY ALL""")
+
+WINDOW_REPORT_SQL = with_feed(f""", {_hashtag_counts(preset='script')},
+{_mention_counts("(SELECT entity_kind FROM run_presets WHERE preset = 'script')", preset='script')},
+every AS (SELECT window_start, 'hashtag' AS section, hashtag AS name, count FROM counts
+          UNION ALL SELECT window_start, 'mention', entity, mentions FROM mcounts)
+SELECT window_start, section,
+       row_number() OVER (PARTITION BY window_start, section ORDER BY count DESC, name)::INTEGER AS position, name, count FROM every""")
