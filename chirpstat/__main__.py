@@ -1,10 +1,15 @@
-"""Run one job from the command line and store its result.
+"""Run one job or the live receiver from the command line.
 
     python -m chirpstat list
     python -m chirpstat run top_hashtags --base /data/campaign --out /data/reports/top --preset notebook
 
 ``run`` writes the job's DataFrame as Parquet to ``--out`` (or shows the first
 rows with ``--show N``). Streaming jobs run bounded over the stored feed.
+
+    python -m chirpstat receive --base /data/campaign --source socket:feed.example:9999 --out /data/live --preset script
+
+``receive`` counts live text lines, from a socket or a folder of text files, until it is
+stopped; with ``--once`` it ends when the input is consumed.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import sys
 from chirpstat.plans import archive, campaign, feed, receivers
 from chirpstat.session import build_session
 from chirpstat.streaming import jobs as streaming
+from chirpstat.streaming.receiver import receive
 
 MODULES = (feed, archive, campaign, receivers, streaming)
 
@@ -42,6 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--preset", help="run preset (script, notebook, daily)")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     run.add_argument("--master", help="Spark master, when not set by spark-submit")
+    live = sub.add_parser("receive", help="run the live receiver on text lines")
+    live.add_argument("--base", required=True, help="folder holding the presets and tracked entities")
+    live.add_argument("--source", required=True, help="folder of text files, or socket:host:port")
+    live.add_argument("--out", required=True, help="folder for everything the receiver writes; started again, it goes on from there")
+    live.add_argument("--preset", default="notebook", help="run preset (script, notebook, daily)")
+    live.add_argument("--once", action="store_true", help="stop when the available input is consumed")
+    live.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -49,6 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in sorted(jobs.items()):
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.command == "receive":
+        receive(build_session("chirpstat-receiver", master=args.master), args.base, args.source, args.out, args.preset, args.once)
+        return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     fn = jobs[args.job]

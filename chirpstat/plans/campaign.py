@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstat.operators import archive as A
-from chirpstat.operators import influence, retweets
+from chirpstat.functions.text import mention_tokens
+from chirpstat.functions.windows import window_start
+from chirpstat.operators import influence, mentions, retweets, tone
 from chirpstat.plans.archive import archive_posts
 from chirpstat.plans.feed import feed_posts
 from chirpstat.session import fresh_dir, materialize
+from chirpstat.sources.settings import load_entities, load_preset
 from chirpstat.sources.tables import read_archive
 from chirpstat.sources.versioned import merge_rows, newest_version, read_versioned
 
@@ -49,3 +52,22 @@ def merge_feed_into_archive(spark: SparkSession, base: str, out: str | None = No
               .select("id", "_post.*", F.coalesce(F.size("_post.hashtags") > 0, F.lit(False)).alias("has_hashtag"), F.lit("feed").alias("origin")))
     merge_rows(newest, out)
     return read_versioned(spark, out, MERGED_SCHEMA)
+
+
+def live_party_tone(spark: SparkSession, base: str, out: str | None = None, preset: str = "daily") -> DataFrame:
+    """Per window and party: the feed's posts about it, and how approving they read on average.
+
+    The model learns from the archive and is stored under ``out`` for later runs, with its
+    ``quality`` on posts kept out of training.
+    """
+    out = out or fresh_dir(spark, "party_tone")
+    model, quality = tone.train(tone.signed_posts(archive_posts(spark, base)))
+    quality.write.mode("errorifexists").parquet(f"{out}/quality")
+    if model is not None:
+        model.save(f"{out}/model")
+    about = mentions.mentioned_entities("_toks", load_entities(spark, base, "party"))
+    posts = (feed_posts(spark, base).select("ts", "text", mention_tokens("text").alias("_toks"))
+             .select("text", window_start("ts", load_preset(spark, base, preset).window_seconds).alias("window_start"), about.alias("_about")))
+    judged = tone.judge(posts.where(F.size("_about") > 0), model)
+    return (judged.select("window_start", F.explode("_about").alias("entity"), "approval").groupBy("window_start", "entity")
+            .agg(F.count(F.lit(1)).alias("posts"), F.avg("approval").alias("approval")))

@@ -381,3 +381,8 @@ every AS (SELECT window_start, 'hashtag' AS section, hashtag AS name, count FROM
           UNION ALL SELECT window_start, 'mention', entity, mentions FROM mcounts)
 SELECT window_start, section,
        row_number() OVER (PARTITION BY window_start, section ORDER BY count DESC, name)::INTEGER AS position, name, count FROM every""")
+
+PARTY_POSTS_SQL = with_feed(f""",
+ptoks AS (SELECT line_no, ts, unnest({mention_tokens_sql('text')}) AS token FROM posts)
+SELECT {window_sql('ts', 'daily')} AS window_start, e.entity, count(DISTINCT line_no)::BIGINT AS posts
+FROM ptoks p JOIN watch_entities e ON e.kind = 'party' AND len(list_filter(e.aliases, lambda a: contains(p.token, a))) > 0 GROUP BY ALL""")

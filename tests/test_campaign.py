@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chirpstat.operators import influence, report, retweets
+from chirpstat.operators import influence, report, retweets, tone
 from chirpstat.plans import campaign, campaign_sql, feed, feed_sql
 from chirpstat.sources.versioned import merge_rows, newest_version, read_versioned
 from conftest import assert_same_rows, data_dir, duck_for
@@ -134,3 +134,45 @@ def test_report_files_follow_each_other_in_order(spark):
         own = [r for r in rows if r[0] == start]
         assert [r[2] for r in own] == list(range(1, len(own) + 1))
         assert [r[3:] for r in own] == sorted((r[3:] for r in own), key=lambda x: (-x[1], x[0].encode()))
+
+
+# --------------------------------------------------------------------- tone
+
+SIGNS = {1.0: "👏💪", 0.0: "😡👎"}
+
+
+def _signed(n: int) -> list[tuple]:
+    """Made-up posts whose words tell approval from anger, most of the time."""
+    rng = random.Random(9)
+    mood = {1.0: ["bien", "gracias", "orgullo", "futuro"], 0.0: ["mal", "basta", "mentira", "vergüenza"]}
+    out = []
+    for i in range(n):
+        label = float(rng.random() < 0.7)
+        words = rng.choices(["de", "la", "campaña", f"n{i}"], k=6) + rng.choices(mood[label], k=2) + [rng.choice(mood[rng.choice([0.0, 1.0])])]
+        rng.shuffle(words)
+        out.append((" ".join([*words, rng.choice(SIGNS[label])]),))
+    return out
+
+
+def test_tone_is_learnt_from_words_and_kept(spark):
+    posts = spark.createDataFrame([*_signed(600), ("👏 y 👎",), ("sin señal",), (None,)], "text string")
+    signed = tone.signed_posts(posts)
+    assert signed.count() == 600
+    model, quality = tone.train(signed)
+    quality = quality.first()
+    assert quality.ranking > 0.9 and abs(quality.mean_approval - quality.approving) < 0.1
+    judge = lambda m, *texts: [r.approval for r in tone.judge(spark.createDataFrame([(t,) for t in texts], "text string"), m).collect()]
+    good, same, again, bad, _ = found = judge(model, "gracias, qué orgullo", "gracias, 😡 qué 👎 orgullo", "gracias, qué orgullo", "basta de mentira", "👏")
+    assert good == same == again > 0.7 > 0.5 > bad
+    path = tempfile.mkdtemp(prefix="chirpstat-test-") + "/model"
+    model.save(path)
+    assert judge(tone.PipelineModel.load(path), "gracias, qué orgullo", "basta de mentira") == [found[0], found[3]]
+    assert tone.train(signed.where("label = 1"))[0] is None and judge(None, "gracias") == [None]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_posts_about_each_party(spark, scale):
+    rows = campaign.live_party_tone(spark, data_dir(scale)).collect()
+    want = duck_for(data_dir(scale)).execute(feed_sql.PARTY_POSTS_SQL).fetchall()
+    assert_same_rows([r[:3] for r in rows], want, scale)
+    assert all(0 <= r.approval <= 1 for r in rows)
