@@ -4,16 +4,17 @@ Two documents are linked when their sets of ``SHINGLE``-word shingles have a sim
 of ``PERCENT`` or more; linked documents form components.
 
 Linked sets differ in few shingles. If the range of shingle hashes is cut into more
-parts than that, at least one part is equal in both. Each set thus
-gets one key per part, and every link joins two sets with a common key. Parts with hardly
-any shingles are equal by chance, so there are some more parts than needed and a set's
-smallest ones get no key. Documents connected by keys are a group of similar documents. Within a group a token-group matrix (see
+parts than that, some parts are equal in both. Each set thus gets one key per part, and
+linked sets have at least a known number of keys in common. Sets that share fewer with all
+others, by chance or through a common passage, have no links and are left out, which is repeated as it lowers the
+counts of others. Sets connected by the remaining keys are a group of similar documents. Within a group a token-group matrix (see
 ``token_groups``) finds the links. Groups too large for a task are compared in pairs
 of blocks.
 
 Words are separated by ASCII white space and A-Z are lower-cased. A text with fewer
 words than a shingle is one shingle; a text without words, or null, has none and is
-linked with nothing. Equal sets are compared once. Ids may repeat or be null.
+linked with nothing. Equal sets are compared once; they are told apart by 63 bits of a
+hash. Ids may repeat or be null.
 """
 
 from __future__ import annotations
@@ -37,8 +38,11 @@ from chirpstat.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 80
-SPARE = 8  # one part in so many may go without a key
+SPARE = 8  # for so many parts in which linked sets may differ there is one more,
+LEAST_SPARE = 16  # but small sets get as many more as they may differ in, up to this number
 TASK_SETS = 2048  # sets that one task compares with one another
+SENT_KEYS = 1 << 20  # keys in a batch
+SENT_MEMBERS = 1 << 18  # members up to this number are sent to all tasks, to pick their texts before a shuffle
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -74,40 +78,69 @@ def _classes(percent: int, most: int = 1 << 40) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
+def part_keys(tokens: np.ndarray, classes: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """Keys of a set's parts, for its own size class and the next larger one.
 
-    Linked sets have more than ``spare`` parts in common. Of these, the largest is
-    among the parts of either set that are not smaller than ``least``.
+    Each comes with the number of keys that the set has in common with any set linked to it in that
+    class. Empty parts are alike by chance and have no key, unless they could be all that
+    linked sets have in common.
     """
     sums = np.append(np.uint64(0), np.cumsum(mix(tokens * _ODD[3])))
-    own, keys = int(np.searchsorted(classes, len(tokens), "right")), []
+    own, out = int(np.searchsorted(classes, len(tokens), "right")), []
     for size_class in (own, own + 1):
         # Most shingles in which linked sets below the class's upper bound can differ.
         differ = 2 * (int(classes[size_class]) - 1) * (100 - percent) // (100 + percent)
-        spare = -(-differ // SPARE)
-        parts = differ + 1 + spare
+        common = 1 + max(-(-differ // SPARE), min(differ, LEAST_SPARE))
+        parts = differ + common
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cuts = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-        sizes = np.diff(cuts)
-        least = np.partition(sizes, spare)[spare]
         part = np.arange(parts, dtype=np.uint64) * _ODD[1] + np.array([size_class], np.uint64) * _ODD[2]
-        keys.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + part)[sizes >= least])
-    return np.concatenate(keys)
+        keys, filled = mix(sums[cuts[1:]] - sums[cuts[:-1]] + part), np.diff(cuts) > 0
+        empty = parts - int(filled.sum())
+        out.append((common - empty, keys[filled]) if empty < common else (1, keys))
+    return out
 
 
-def _prints(size: int, percent: int):
+def _node(tokens: np.ndarray) -> int:
+    """Number of a set of shingles; the last bit is free."""
+    return (xxhash.xxh3_64_intdigest(tokens.tobytes()) >> 1 << 1) - (1 << 63)
+
+
+def _prints(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, classes = _WordHashes(), _classes(percent)
+        hashes = _WordHashes()
         for batch in batches:
             sets = [shingles(t.as_py() or b"", hashes, size) for t in batch.column("text")]
-            keys = [part_keys(s, classes, percent).astype(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
-            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_key"), batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int64), *keys])))],
-                names=["_key", "doc_id", "n_shingles", "digest", "keys"])
+                [batch.column("_key"), batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], names=["_key", "doc_id", "n_shingles", "node"])
+
+    return run
+
+
+def _keys(size: int, percent: int):
+    """Rows of ``unit`` (a set's number, with the size class in the last bit), ``common`` and ``key``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, classes, rows, held = _WordHashes(), _classes(percent), [], 0
+
+        def sent() -> pa.RecordBatch:
+            units, common, keys = zip(*rows)
+            sizes = [len(k) for k in keys]
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(units, np.int64), sizes)), pa.array(np.repeat(np.array(common, np.int32), sizes)),
+                                               pa.array(np.concatenate(keys).view(np.int64))], names=["unit", "common", "key"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                tokens = shingles(text.as_py() or b"", hashes, size)
+                if len(tokens):
+                    node = _node(tokens)
+                    rows += [(node | side, common, keys) for side, (common, keys) in enumerate(part_keys(tokens, classes, percent))]
+                    held += len(rows[-1][2]) + len(rows[-2][2])
+                if held > SENT_KEYS:
+                    yield sent()
+                    rows, held = [], 0
+        if rows:
+            yield sent()
 
     return run
 
@@ -130,34 +163,41 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
     ``component_id`` is the least id in the row's component, its own included, and
     ``component`` an internal number that is null for rows without shingles.
     """
-    prints = stored(docs.select(row_key().alias("_key"), "doc_id", F.col("text").cast("binary").alias("text"))
-                    .mapInArrow(_prints(size, percent), "_key binary, doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>")
-                    .withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
-    sets = (prints.where("n_shingles > 0").groupBy("digest")
-            .agg(F.min(F.struct("row", "_key")).alias("one"), F.min("doc_id").alias("least")))
-    sets = stored(sets.select("digest", F.col("one.row").alias("node"), F.col("one._key").alias("_key"), "least"), "distinct-sets")
-    # The keys are most of the data. Dealt out here, they are shuffled once for both uses.
-    keys = prints.select("row", F.explode("keys").alias("key")).where("row IS NOT NULL AND key IS NOT NULL").repartition("key")
-    shared = keys.groupBy("key").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last").select("key", "first")
-    touching = keys.join(shared, "key").where("row != first").select("row", "first").distinct()
-    of_row = prints.where("n_shingles > 0").select("row", "digest").join(sets.select("digest", "node"), "digest")
-    candidates = (touching.join(of_row.select("row", F.col("node").alias("a")), "row")
-                  .join(of_row.select(F.col("row").alias("first"), F.col("node").alias("b")), "first").select("a", "b"))
-    grouped = connected_components(candidates)
+    texts = docs.select(row_key().alias("_key"), "doc_id", F.col("text").cast("binary").alias("text"))
+    prints = stored(texts.mapInArrow(_prints(size), "_key binary, doc_id bigint, n_shingles bigint, node bigint"), "shingle-sets")
+    sets = stored(prints.where("node IS NOT NULL").groupBy("node").agg(F.min("_key").alias("_key"), F.min("doc_id").alias("least")), "distinct-sets")
+    grouped = connected_components(_candidates(texts.select("text").mapInArrow(_keys(size, percent), "unit bigint, common int, key bigint")))
     grouped = grouped.unionByName(grouped.select(F.col("component").alias("node"), "component").distinct())
     links = _compare(docs, grouped.withColumnRenamed("component", "group").join(sets.select("node", "_key"), "node"), size, percent, task_sets)
     joined = connected_components(links)
     labelled = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    return (prints.join(labelled.join(least, "component").select("digest", "component", "component_id"), "digest", "left")
+    return (prints.join(labelled.join(least, "component").select("node", "component", "component_id"), "node", "left")
             .select("_key", "doc_id", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _candidates(keys: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all sets with enough keys in common, from rows of ``_keys``."""
+    def met(keys: DataFrame) -> DataFrame:
+        return keys.groupBy("key").agg(F.min("unit").alias("first"), F.max("unit").alias("last")).where("first < last").select("key", "first")
+
+    # The keys are most of the data. Dealt out here, they are shuffled once for both uses.
+    keys = keys.repartition("key")
+    shared, before = stored(keys.join(met(keys), "key").select("unit", "common", "key").distinct(), "shared-keys"), None
+    while (count := shared.count()) != before:
+        enough = shared.groupBy("unit", "common").agg(F.count("*").alias("n")).where("n >= common").select("unit")
+        shared = shared.join(enough, "unit", "left_semi")
+        shared, before = stored(shared.join(met(shared), "key").select("unit", "common", "key"), "shared-keys"), count
+    node = lambda c: F.shiftleft(F.shiftright(c, 1), 1)
+    return shared.join(met(shared), "key").select(node("unit").alias("a"), node("first").alias("b")).where("a != b").distinct()
+
+
 def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int, task_sets: int) -> DataFrame:
     """Links among the sets of each group, as ``a`` and ``b``."""
     members = stored(members, "groups")
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / task_sets).alias("blocks"))
-    bins = 1 + members.count() // task_sets
+    count = members.count()
+    bins = 1 + count // task_sets
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other")
     # Small groups share a task; of a large one, every pair of blocks is a task.
@@ -165,8 +205,9 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int, task_
              .select("_key", "node", "group", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"),
                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(F.col("group")).alias("bin"),
                      (F.col("blocks") > 1).alias("large")))
-    texts = docs.select(row_key().alias("_key"), squeezed(F.col("text")).alias("_text"))
-    chosen = texts.join(members.select("_key", "node"), "_key").dropDuplicates(["node"]).select("node", "_text")
+    wanted = members.select("_key", "node")
+    texts = docs.select(row_key().alias("_key"), "text").join(F.broadcast(wanted) if count <= SENT_MEMBERS else wanted, "_key")
+    chosen = texts.select("node", squeezed(F.col("text")).alias("_text")).dropDuplicates(["node"])
     return (dealt.drop("_key").join(chosen, "node").groupBy("large", "bin", "x", "y")
             .applyInPandas(_links(size, percent), "a bigint, b bigint"))
 

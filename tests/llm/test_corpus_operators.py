@@ -96,14 +96,16 @@ def test_near_duplicates_match_all_pairs(docs, rows, size, percent, task_sets):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_similar_sets_have_a_part_key_in_common(percent):
+def test_similar_sets_have_enough_part_keys_in_common(percent):
     rng, classes = np.random.default_rng(2), near_duplicates._classes(percent)
     for size in [*range(1, 60), 300, 2000] * 5:
         tokens = rng.integers(0, 1 << 63, 2 * size, np.uint64) * np.uint64(2)
         shared = -(-percent * size // 100)  # of ``size`` tokens in all: as different as linked sets can be
         cut = rng.integers(shared, size + 1)
         a, b = np.sort(tokens[:cut]), np.sort(np.concatenate([tokens[:shared], tokens[cut:size]]))
-        assert np.intersect1d(near_duplicates.part_keys(a, classes, percent), near_duplicates.part_keys(b, classes, percent)).size
+        found = [(min(len(np.intersect1d(x, y)) - n, len(np.intersect1d(x, y)) - m), len(np.intersect1d(x, y)))
+                 for n, x in near_duplicates.part_keys(a, classes, percent) for m, y in near_duplicates.part_keys(b, classes, percent)]
+        assert any(spare >= 0 and common for spare, common in found)
 
 
 def test_token_groups_connect_what_all_pairs_connect():
