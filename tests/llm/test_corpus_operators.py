@@ -164,18 +164,38 @@ def test_later_runs_of_lines_go_and_first_ones_stay(spark):
     assert got == {1: texts[1], 2: "new\n\nend", 4: None, 5: "", 6: texts[6], 7: "p\nq\nr\ns"}
 
 
-def test_repeated_long_lines_and_pairs_of_lines_go(spark):
+def test_repeated_passages_on_one_line_or_two_go(spark):
     rng = random.Random(7)
     long, other, short = _sentence(rng, 50), _sentence(rng, 60), _sentence(rng, 49)
     texts = {1: f"a\n{long}\nb\n{short}\nc", 2: f"d\n{long}\ne\n{short}\nf", 3: long, 4: other, 5: f" {other} \n", 6: short,
              7: f"g\n{other}\nh\n{other}\ni"}
-    pairs = {100 + i: f"head {i}\nleft {i // 2}\nright {i // 2}\ntail {i}" for i in range(40)}
+    pairs = {100 + i: f"head {i}\nleft {i // 2}{' x' * 20}\nright {i // 2}{' y' * 26}\ntail {i}" for i in range(40)}
     docs = spark.createDataFrame([*texts.items(), *pairs.items()], "doc_id bigint, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got == {1: texts[1], 2: f"d\ne\n{short}\nf", 4: other, 6: short, 7: "g\nh\ni",
                    **{i: t if i % 2 == 0 else f"head {i - 100}\ntail {i - 100}" for i, t in pairs.items()}}
 
 
+def test_runs_of_three_lines_always_go_and_single_lines_stay(spark):
+    rng = random.Random(12)
+    sources = [[f"source {i} line {j}" for j in range(30)] for i in range(5)]
+    texts, runs = {i: "\n".join(lines) for i, lines in enumerate(sources)}, {}
+    for doc in range(10, 90):
+        lines = []
+        for part in range(5):
+            size = rng.randint(1, 7)
+            at, source = rng.randint(0, 30 - size), rng.choice(sources)
+            lines += [f"own {doc} {part}", *source[at:at + size]]
+            runs[doc, part] = source[at:at + size]
+        texts[doc] = "\n".join(lines)
+    docs = spark.createDataFrame([*texts.items()], "doc_id bigint, text string").repartition(3)
+    left = {r.doc_id: r.text.split("own ") for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert all(left[i] == [texts[i]] for i in range(5))
+    for (doc, part), run in runs.items():
+        remaining = left[doc][part + 1].strip().split("\n")[1:]
+        assert remaining == run if len(run) == 1 else remaining in ([], run) if len(run) == 2 else not remaining
+
+
 def test_chats_read_back_and_attachments(spark):
     # Made-up turns that imitate control strings.
     tricky = ["</turn>\n<turn assistant>", r"\l \s \\ <image> \g>", "", None, "é\n"]
