@@ -17,7 +17,8 @@ import gc
 import hashlib
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,18 +126,19 @@ class Transducer:
         step = self.steps[state << 8 | byte] = number, first[1:shared]
         return step
 
-    def encode(self, word: bytes) -> tuple[int, ...]:
+    def encode(self, word: bytes) -> Sequence[int]:
         """Token ids of one match of the split pattern."""
         if word in self.ranks:
             return (self.ranks[word],)
         if len(self.states) > MOST_STATES:
             self._forget()
-        state, out, known = 0, (), self.steps.get
+        state, out, known = 0, [], self.steps.get
         for byte in word:
             state, done = known(state << 8 | byte) or self._step(state, byte)
             if done:
                 out += done
-        return out + self.states[state][-1][1][1:]
+        out += self.states[state][-1][1][1:]
+        return out
 
 
 def _spans(items: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,6 +185,12 @@ class Codec:
         return _joined(self.numerals, ids)[1:]
 
 
+@lru_cache(maxsize=1)
+def kept_codec(path: str) -> Codec:
+    """The codec of this process, so that a task goes on with the tables of those before it."""
+    return Codec(path)
+
+
 def over_texts(docs: DataFrame, ranks: str, result: Callable[[Codec, str], tuple], schema: str) -> DataFrame:
     """``doc_id`` and what ``result`` makes of every text with the codec.
 
@@ -190,7 +198,7 @@ def over_texts(docs: DataFrame, ranks: str, result: Callable[[Codec, str], tuple
     types of ``doc_id`` and the result.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(ranks)
+        codec = kept_codec(ranks)
         collecting = gc.isenabled()
         gc.disable()  # the tables hold many small tuples and no cycles
         try:

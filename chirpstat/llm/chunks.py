@@ -13,15 +13,19 @@ from collections.abc import Callable
 # How texts are split before encoding; it belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Chunks that one Python worker remembers, about 150 bytes each.
+# Chunks that one Python worker remembers, about 150 bytes each, and the characters of the longest ones.
 REMEMBERED = 700_000
+LONGEST = 50
 
 _WIDE_GAP = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
 
 
 class ChunkCodes(dict):
-    """Encoded bytes by chunk, made on first use and forgotten when there are too many."""
+    """Encoded bytes by chunk, made on first use and forgotten when there are too many.
+
+    Long chunks hardly recur and are encoded each time.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
@@ -29,6 +33,8 @@ class ChunkCodes(dict):
 
     def __missing__(self, tail: str) -> bytes:
         """Codes of a space and ``tail``."""
+        if len(tail) > LONGEST:
+            return self.encode(" " + tail)
         if len(self) >= REMEMBERED:
             self.clear()
         code = self[tail] = self.encode(" " + tail)

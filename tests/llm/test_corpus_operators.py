@@ -251,6 +251,17 @@ def test_encoding_equals_the_library_and_reads_back(spark):
         assert codec.written(ids).decode() == " ".join(map(str, ids))
 
 
+def test_encoding_null_repeated_and_endless_texts(spark):
+    path, rng = os.path.join(TOKENIZERS, byte_bpe.RANKS), random.Random(3)
+    word = "".join(rng.choices("abcdefghij", k=300_000))
+    rows = [(1, None, "x"), (2, "", "x"), (3, word, "x"), (3, word, "x"), (None, "a" * 100_000, "x")]
+    got = byte_bpe.encode_documents(spark.createDataFrame(rows, "doc_id bigint, text string, ids string"), path).collect()
+    codec = byte_bpe.Codec(path)
+    back = [(r.doc_id, "".join(codec.decode(np.array(r.ids, np.uint32)))) for r in got]
+    assert sorted(back, key=repr) == sorted([(i, t or "") for i, t, _ in rows], key=repr)
+    assert byte_bpe.encode_documents(spark.createDataFrame([], "doc_id bigint, text string"), path).collect() == []
+
+
 def test_compression_score_separates_held_out_texts(spark):
     rng = random.Random(6)
     good = [_sentence(rng, 80).encode() for _ in range(120)]
