@@ -41,7 +41,7 @@ PERCENT = 80
 SPARE = 8  # for so many parts in which linked sets may differ there is one more,
 LEAST_SPARE = 16  # but small sets get as many more as they may differ in, up to this number
 TASK_SETS = 2048  # sets that one task compares with one another
-SENT_KEYS = 1 << 20  # keys in a batch
+SENT_KEYS = 1 << 18  # keys in a batch
 SENT_MEMBERS = 1 << 18  # members up to this number are sent to all tasks, to pick their texts before a shuffle
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,7 +51,7 @@ class _WordHashes(dict):
     """64-bit hashes by word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         h = self[word] = xxhash.xxh3_64_intdigest(word)
         return h
@@ -179,7 +179,9 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE, percent: int
 def _candidates(keys: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all sets with enough keys in common, from rows of ``_keys``."""
     def met(keys: DataFrame) -> DataFrame:
-        return keys.groupBy("key").agg(F.min("unit").alias("first"), F.max("unit").alias("last")).where("first < last").select("key", "first")
+        # ``common`` is never 0; reading it lets both sides of the join use one shuffle.
+        ends = keys.groupBy("key").agg(F.min("unit").alias("first"), F.max("unit").alias("last"), F.max("common").alias("most"))
+        return ends.where("first < last AND most > 0").select("key", "first")
 
     # The keys are most of the data. Dealt out here, they are shuffled once for both uses.
     keys = keys.repartition("key")
