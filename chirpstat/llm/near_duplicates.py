@@ -41,6 +41,7 @@ PERCENT = 80
 SPARE = 8  # for so many parts in which linked sets may differ there is one more,
 LEAST_SPARE = 16  # but small sets get as many more as they may differ in, up to this number
 TASK_SETS = 2048  # sets that one task compares with one another
+REMEMBERED = 100_000  # words whose hashes a task remembers
 SENT_KEYS = 1 << 18  # keys in a batch
 SENT_MEMBERS = 1 << 18  # members up to this number are sent to all tasks, to pick their texts before a shuffle
 
@@ -51,7 +52,7 @@ class _WordHashes(dict):
     """64-bit hashes by word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > REMEMBERED:
             self.clear()
         h = self[word] = xxhash.xxh3_64_intdigest(word)
         return h
@@ -110,10 +111,11 @@ def _prints(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            sets = [shingles(t.as_py() or b"", hashes, size) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_key"), batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64())], names=["_key", "doc_id", "n_shingles", "node"])
+            sets = ((len(s), _node(s) if len(s) else None) for s in (shingles(t.as_py() or b"", hashes, size) for t in batch.column("text")))
+            counts, nodes = zip(*sets) if len(batch) else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())],
+                                             names=["_key", "doc_id", "n_shingles", "node"])
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -141,6 +143,7 @@ def _keys(size: int, percent: int):
                     rows, held = [], 0
         if rows:
             yield sent()
+        pa.default_memory_pool().release_unused()
 
     return run
 
