@@ -29,7 +29,8 @@ from chirpstat.llm.chunks import PATTERN, ChunkCodes
 from chirpstat.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
-MOST_STATES = 2_000_000
+MOST_STATES = 400_000
+RENEWED_AFTER = 40_000_000  # characters that a codec encodes before its process starts a new one, to free its tables
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -89,7 +90,7 @@ class Transducer:
         known = self.fits.get((left, right))
         if known is not None or left < 0:
             return left < 0 or known
-        if len(self.fits) >= 5 * MOST_STATES:
+        if len(self.fits) >= 2 * MOST_STATES:
             self.fits.clear()
         ends, begins, i, j, known = self._edge(left)[1], self._edge(right)[0], 0, 0, None
         while known is None:
@@ -159,7 +160,7 @@ class Codec:
 
     def __init__(self, path: str):
         transducer, split = Transducer(read_ranks(path)), regex.compile(PATTERN)
-        last = max(transducer.tokens)
+        last, self.encoded = max(transducer.tokens), 0
         self.tokens = _spans([transducer.tokens.get(i, b"") for i in range(last + 1)])
         self.numerals = _spans([b" %d" % i for i in range(last + 1)])
         self.chunks = ChunkCodes(lambda text: array(
@@ -167,6 +168,7 @@ class Codec:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
+        self.encoded += len(text)
         return np.frombuffer(self.chunks.of_text(text), np.uint32)
 
     def decode(self, ids: np.ndarray, piece: int = 1 << 16) -> Iterator[str]:
@@ -203,6 +205,10 @@ def over_texts(docs: DataFrame, ranks: str, result: Callable[[Codec, str], tuple
         gc.disable()  # the tables hold many small tuples and no cycles
         try:
             for batch in batches:
+                if codec.encoded > RENEWED_AFTER:
+                    del codec
+                    kept_codec.cache_clear()
+                    codec = kept_codec(ranks)
                 rows = [result(codec, t.as_py() or "") for t in batch.column("text")]
                 columns = zip(*rows) if rows else [[]] * schema.count(",")
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns)],
