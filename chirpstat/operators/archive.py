@@ -24,7 +24,9 @@ def _fields() -> dict[str, Column]:
         "author": F.col("user.id"),
         "screen_name": F.col("user.screen_name"),
         "mentioned": F.transform(F.col("entities.user_mentions"), lambda m: m["id"]),
+        "mentioned_names": F.transform(F.col("entities.user_mentions"), lambda m: m["screen_name"]),
         "replied_to": F.col("in_reply_to_user_id"),
+        "answers": F.col("in_reply_to_status_id"),
     }
 
 

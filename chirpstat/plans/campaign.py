@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chirpstat.operators import archive as A
 from chirpstat.functions.text import mention_tokens
 from chirpstat.functions.windows import window_start
-from chirpstat.operators import influence, mentions, retweets, tone
+from chirpstat.operators import influence, mentions, names, retweets, threads, tone
 from chirpstat.plans.archive import archive_posts
 from chirpstat.plans.feed import feed_posts
 from chirpstat.session import fresh_dir, materialize
@@ -38,6 +38,20 @@ def retweet_spread(spark: SparkSession, base: str) -> DataFrame:
     return retweets.spread(materialize(retweets.with_message(posts)))
 
 
+def reply_threads(spark: SparkSession, base: str) -> DataFrame:
+    """Per conversation: its first post, how many posts and accounts took part, how deep it went and how long it lasted."""
+    needed = ("author", "answers")
+    return threads.summaries(materialize(A.posts_with(read_archive(spark, base), {c: F.col(c) for c in needed}, needed)))
+
+
+def account_name_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """``name, mentions, posts`` for every account known to the archive that posts name, with or without ``@``."""
+    known = F.concat(F.array("screen_name"), F.coalesce("mentioned_names", F.array().cast("array<string>")))
+    posts = materialize(A.posts_with(read_archive(spark, base), {"tokens": mention_tokens("text"), "known": known},
+                                     ("text", "screen_name", "mentioned_names")))
+    return names.mentions(posts, posts.select(F.explode("known").alias("name")).distinct().select(names.plain_name(F.col("name")).alias("name")))
+
+
 def merge_feed_into_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Posts of archive and feed, each once, in a table under ``out`` that later runs update.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chirpstat.plans.archive_sql import ARCHIVE_CTES
-from chirpstat.plans.feed_sql import FEED_CTES
+from chirpstat.plans.feed_sql import FEED_CTES, MENTION_DELETED, _q, fold_sql, lower_sql, mention_tokens_sql
 
 RETWEET_SPREAD_SQL = f"""WITH {ARCHIVE_CTES},
 named AS (SELECT a.id, a.ts, a.text, coalesce(a.full_text, a.text) AS whole, t."user".id AS author, lower(t."user".screen_name) AS own,
@@ -22,3 +22,21 @@ fresh AS (SELECT id, ts, text, followers, hashtags FROM posts WHERE id IS NOT NU
 merged AS (SELECT *, 'feed' AS origin FROM fresh
            UNION ALL SELECT id, ts, text, followers, hashtags, 'archive' FROM aposts WHERE id NOT IN (SELECT id FROM fresh))
 SELECT id, ts, text, followers, hashtags, coalesce(len(hashtags) > 0, false) AS has_hashtag, origin FROM merged"""
+
+REPLY_THREADS_SQL = f"""WITH RECURSIVE {ARCHIVE_CTES},
+p AS (SELECT a.id, a.ts, t."user".id AS author, t.in_reply_to_status_id AS answers FROM aposts a JOIN tweets t USING (_id)),
+below AS (SELECT DISTINCT answers AS root_id, answers AS id, 0 AS steps FROM p
+          WHERE answers IS NOT NULL AND NOT EXISTS (SELECT 1 FROM p q WHERE q.id = p.answers AND q.answers IS NOT NULL)
+          UNION ALL SELECT b.root_id, p.id, b.steps + 1 FROM below b JOIN p ON p.answers = b.id)
+SELECT root_id, count(p.id)::BIGINT AS posts, count(DISTINCT author)::BIGINT AS accounts, max(steps)::INTEGER AS depth,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM below LEFT JOIN p USING (id) GROUP BY root_id"""
+
+ACCOUNT_NAME_MENTIONS_SQL = f"""WITH {ARCHIVE_CTES},
+p AS (SELECT a.id, a.text, t."user".screen_name AS own, list_transform(t.entities.user_mentions, lambda m: m.screen_name) AS others
+      FROM aposts a JOIN tweets t USING (_id)),
+names AS (SELECT DISTINCT {lower_sql(fold_sql(f"translate(name, {_q(MENTION_DELETED)}, '')"))} AS name
+          FROM (SELECT own AS name FROM p UNION SELECT unnest(others) FROM p)),
+used AS (SELECT id, unnest({mention_tokens_sql('text')}) AS token FROM p),
+found AS (SELECT token, name FROM (SELECT DISTINCT token FROM used) JOIN names ON name != '' AND contains(token, name))
+SELECT name, count(*)::BIGINT AS mentions, count(DISTINCT id)::BIGINT AS posts FROM used JOIN found USING (token) GROUP BY name"""
