@@ -21,13 +21,13 @@ STATUSES = (VALID, MALFORMED, MISSING_TEXT, MISSING_TIME)
 CORRUPT = "_corrupt"
 
 # The fields of a post the analyses read. Unlisted fields are skipped by the
-# parser; ``retweeted`` is a variant so a stray type never rejects a line.
+# parser; ``retweeted`` and the user's ``id`` are variants so a stray type never rejects a line.
 # A line is read as the middle one of three array elements. The others hold a hash of the
 # line as their id, so a line that closes the array or adds elements shows.
 POSTS = "posts"
 POST_SCHEMA = (
     f"{POSTS} ARRAY<STRUCT<id: BIGINT, text: VARIANT, timestamp_ms: VARIANT, created_at: VARIANT, retweeted: VARIANT, "
-    "user: STRUCT<followers_count: BIGINT>, "
+    "user: STRUCT<id: VARIANT, followers_count: BIGINT>, "
     "entities: STRUCT<hashtags: ARRAY<STRUCT<text: VARIANT>>>>>, "
     f"{CORRUPT} STRING"
 )
@@ -106,6 +106,7 @@ def post_columns(parsed: Column | str, value: Column | str) -> dict[str, Column]
         "id": p["id"],
         "ts": ts,
         "text": F.when(text_kind.rlike(NUMERIC_KINDS), F.get_json_object(value, "$.text")).otherwise(text_v.cast("string")),
+        "author": F.when(_kind(p["user"]["id"]) == "BIGINT", p["user"]["id"].cast("bigint")),
         "followers": p["user"]["followers_count"],
         "hashtags": F.when(F.size(hashtag_texts) > 0, hashtag_texts),
         "retweeted": F.try_variant_get(p["retweeted"], "$", "boolean"),

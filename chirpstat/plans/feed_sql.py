@@ -386,3 +386,14 @@ PARTY_POSTS_SQL = with_feed(f""",
 ptoks AS (SELECT line_no, ts, unnest({mention_tokens_sql('text')}) AS token FROM posts)
 SELECT {window_sql('ts', 'daily')} AS window_start, e.entity, count(DISTINCT line_no)::BIGINT AS posts
 FROM ptoks p JOIN watch_entities e ON e.kind = 'party' AND len(list_filter(e.aliases, lambda a: contains(p.token, a))) > 0 GROUP BY ALL""")
+
+# Windows of an hour that start every few minutes; each post is counted in every window that holds it.
+TRENDING_HASHTAGS_SQL = f"""WITH {FEED_CTES},
+preset AS (SELECT slide_seconds AS slide, top_k FROM run_presets WHERE preset = 'notebook'),
+used AS (SELECT floor(epoch(ev_ts))::BIGINT AS second, TRY_CAST(json_extract_string(doc, '$.user.id') AS BIGINT) AS account,
+                unnest({hashtags_sql("json_extract_string(doc, '$.text')")}) AS hashtag
+         FROM classified WHERE status = 'valid' AND json_type(doc, '$.user.id') IN ('BIGINT', 'UBIGINT')),
+held AS (SELECT unnest(range(second - second % slide + slide, second + 3600 + 1, slide)) AS ends, hashtag, account FROM used, preset WHERE account IS NOT NULL),
+counted AS (SELECT ends, hashtag, count(DISTINCT account)::BIGINT AS accounts FROM held GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ends ORDER BY accounts DESC, hashtag)::INTEGER AS rank FROM counted)
+SELECT epoch_ms(ends * 1000) AS window_end, rank, hashtag, accounts FROM ranked, preset WHERE top_k IS NULL OR rank <= top_k"""
