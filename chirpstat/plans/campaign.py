@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstat.operators import archive as A
-from chirpstat.functions.text import mention_tokens
+from chirpstat.functions.text import hashtags_of, mention_tokens
 from chirpstat.functions.windows import window_start
-from chirpstat.operators import influence, mentions, names, retweets, threads, tone
+from chirpstat.operators import influence, mentions, names, pickup, retweets, threads, tone
 from chirpstat.plans.archive import archive_posts
 from chirpstat.plans.feed import feed_posts
 from chirpstat.session import fresh_dir, materialize
@@ -52,6 +52,12 @@ def account_name_mentions(spark: SparkSession, base: str) -> DataFrame:
     return names.mentions(posts, posts.select(F.explode("known").alias("name")).distinct().select(names.plain_name(F.col("name")).alias("name")))
 
 
+def hashtag_pickup(spark: SparkSession, base: str, span_seconds: int = 3600) -> DataFrame:
+    """Per account and hashtag: how much others used the hashtag in the hour before and after the account's posts."""
+    posts = A.posts_with(read_archive(spark, base), {"account_id": F.col("author"), "tags": F.array_distinct(hashtags_of("text"))}, ("author",))
+    return pickup.around(materialize(posts.where(F.size("tags") > 0)), span_seconds)
+
+
 def merge_feed_into_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Posts of archive and feed, each once, in a table under ``out`` that later runs update.
 

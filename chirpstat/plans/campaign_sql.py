@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from chirpstat.plans.archive_sql import ARCHIVE_CTES
-from chirpstat.plans.feed_sql import FEED_CTES, MENTION_DELETED, _q, fold_sql, lower_sql, mention_tokens_sql
+from chirpstat.plans.feed_sql import FEED_CTES, MENTION_DELETED, _q, fold_sql, hashtags_sql, lower_sql, mention_tokens_sql
 
 RETWEET_SPREAD_SQL = f"""WITH {ARCHIVE_CTES},
 named AS (SELECT a.id, a.ts, a.text, coalesce(a.full_text, a.text) AS whole, t."user".id AS author, lower(t."user".screen_name) AS own,
@@ -40,3 +40,11 @@ names AS (SELECT DISTINCT {lower_sql(fold_sql(f"translate(name, {_q(MENTION_DELE
 used AS (SELECT id, unnest({mention_tokens_sql('text')}) AS token FROM p),
 found AS (SELECT token, name FROM (SELECT DISTINCT token FROM used) JOIN names ON name != '' AND contains(token, name))
 SELECT name, count(*)::BIGINT AS mentions, count(DISTINCT id)::BIGINT AS posts FROM used JOIN found USING (token) GROUP BY name"""
+
+HASHTAG_PICKUP_SQL = f"""WITH {ARCHIVE_CTES},
+used AS (SELECT DISTINCT a.id, a.ts, t."user".id AS account_id, unnest({hashtags_sql('a.text')}) AS hashtag FROM aposts a JOIN tweets t USING (_id))
+SELECT a.account_id, a.hashtag, count(DISTINCT a.id)::BIGINT AS posts, (count(b.id) FILTER (WHERE b.ts < a.ts))::BIGINT AS before,
+       (count(b.id) FILTER (WHERE b.ts > a.ts))::BIGINT AS after
+FROM used a LEFT JOIN used b ON a.hashtag = b.hashtag AND a.account_id != b.account_id
+                            AND b.ts BETWEEN a.ts - INTERVAL 1 HOUR AND a.ts + INTERVAL 1 HOUR
+WHERE a.account_id IS NOT NULL GROUP BY ALL"""
