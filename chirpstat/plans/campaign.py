@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chirpstat.operators import archive as A
 from chirpstat.functions.text import hashtags_of, mention_tokens
-from chirpstat.functions.windows import window_start
-from chirpstat.operators import influence, mentions, names, pickup, retweets, threads, tone
+from chirpstat.functions.windows import utc_date, window_start
+from chirpstat.operators import briefing, influence, mentions, names, pickup, retweets, threads, tone
 from chirpstat.plans.archive import archive_posts
 from chirpstat.plans.feed import feed_posts
 from chirpstat.session import fresh_dir, materialize
@@ -58,6 +58,17 @@ def hashtag_pickup(spark: SparkSession, base: str, span_seconds: int = 3600) ->
     return pickup.around(materialize(posts.where(F.size("tags") > 0)), span_seconds)
 
 
+def party_briefing(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per day and party: posts, accounts, newcomers, the leading hashtag and the most repeated text; written under ``out``."""
+    out = out or fresh_dir(spark, "party_briefing")
+    about = F.array_distinct(mentions.mentioned_entities("_toks", load_entities(spark, base, "party")).cast("array<string>"))
+    posts = A.posts_with(read_archive(spark, base), {"author": F.col("author"), "text": F.col("text"), "about": about},
+                         ("text", "author"), shared={"_toks": mention_tokens("text")})
+    posts = materialize(posts.where(F.size("about") > 0).select(utc_date("ts").alias("day"), "author", "text", hashtags_of("text").alias("tags"), "about"))
+    briefing.daily(posts).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(briefing.BRIEFING_SCHEMA).parquet(out)
+
+
 def merge_feed_into_archive(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Posts of archive and feed, each once, in a table under ``out`` that later runs update.
 

@@ -48,3 +48,15 @@ SELECT a.account_id, a.hashtag, count(DISTINCT a.id)::BIGINT AS posts, (count(b.
 FROM used a LEFT JOIN used b ON a.hashtag = b.hashtag AND a.account_id != b.account_id
                             AND b.ts BETWEEN a.ts - INTERVAL 1 HOUR AND a.ts + INTERVAL 1 HOUR
 WHERE a.account_id IS NOT NULL GROUP BY ALL"""
+
+PARTY_BRIEFING_SQL = f"""WITH {ARCHIVE_CTES},
+p AS (SELECT a.id, CAST(a.ts AS DATE) AS day, a.text, t."user".id AS author FROM aposts a JOIN tweets t USING (_id)),
+about AS (SELECT DISTINCT p.*, e.entity FROM (SELECT id, unnest({mention_tokens_sql('text')}) AS token FROM p) k JOIN p USING (id)
+          JOIN watch_entities e ON e.kind = 'party' AND len(list_filter(e.aliases, lambda a: contains(k.token, a))) > 0),
+tags AS (SELECT day, entity, hashtag, count(*) AS n FROM (SELECT day, entity, unnest({hashtags_sql('text')}) AS hashtag FROM about) GROUP BY ALL),
+texts AS (SELECT day, entity, text, count(*) AS n FROM about GROUP BY ALL)
+SELECT day, entity, count(*)::BIGINT AS posts, count(DISTINCT author)::BIGINT AS accounts,
+       (count(DISTINCT author) FILTER (WHERE NOT EXISTS (SELECT 1 FROM about b WHERE b.entity = a.entity AND b.author = a.author AND b.day < a.day)))::BIGINT AS new_accounts,
+       (SELECT hashtag FROM tags t WHERE t.day = a.day AND t.entity = a.entity ORDER BY n DESC, hashtag LIMIT 1) AS top_hashtag,
+       (SELECT text FROM texts t WHERE t.day = a.day AND t.entity = a.entity ORDER BY n DESC, text LIMIT 1) AS top_text
+FROM about a GROUP BY day, entity"""
