@@ -20,10 +20,10 @@ import sys
 
 from chirpstat.plans import archive, campaign, feed, receivers
 from chirpstat.session import build_session
-from chirpstat.streaming import jobs as streaming
+from chirpstat.streaming import jobs as streaming, trending
 from chirpstat.streaming.receiver import receive
 
-MODULES = (feed, archive, campaign, receivers, streaming)
+MODULES = (feed, archive, campaign, receivers, streaming, trending)
 
 
 def available_jobs() -> dict:
