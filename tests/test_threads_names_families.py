@@ -64,6 +64,17 @@ def test_plan_of_name_mentions_does_not_grow_with_the_names(spark):
     assert names.mentions(posts, known.where("false")).count() == 0
 
 
+def test_only_pieces_that_begin_like_a_name_are_looked_up(spark):
+    # Made-up accounts of ten different lengths, and links that name none of them.
+    known = spark.range(200).select(F.concat(F.lit("account_"), F.repeat(F.lit("x"), (F.col("id") % 10).cast("int")), F.lpad("id", 3, "0")).alias("name"))
+    links = spark.range(500).select(F.concat(F.lit("https://example/"), F.md5(F.col("id").cast("string"))).alias("token"))
+    named = spark.createDataFrame([("@account_000:",), ("account_x001account_010",)], "token string")
+    assert names.possible_names(links, known).count() == 0
+    assert names.possible_names(links.unionByName(named), known).count() <= 3 * 10
+    assert sorted(map(tuple, names.names_in(links.unionByName(named), known).collect())) == [
+        ("@account_000:", "account_000"), ("account_x001account_010", "account_010"), ("account_x001account_010", "account_x001")]
+
+
 def _one_letter_apart(a: str, b: str) -> bool:
     """Whether inserting, deleting or replacing one letter turns ``a`` into ``b``."""
     if len(a) > len(b):
