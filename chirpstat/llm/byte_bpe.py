@@ -1,12 +1,12 @@
 """Byte-level BPE encoding by a finite-state transducer, and streaming decoding.
 
-Merging pairs by rank is replaced by one pass over the bytes. It rests on a property
+Merging pairs by rank is replaced by reading the bytes token by token. It rests on a property
 of BPE: a sequence of tokens is the encoding of its bytes exactly if every two
-neighbours are the encoding of theirs. So each prefix of a word has one valid
-sequence, which ends in a token that fits the sequence before it. The transducer's
-state holds the sequences that a longer token could still continue. Their common
-start is emitted, at most one token length behind the input. States and transitions
-are made when first met and kept, so the machine is compiled as far as the text needs.
+neighbours are the encoding of theirs. So the tokens are the states of a transducer: a
+step to another token reads its bytes and writes its id, and is open if the two can be
+neighbours. Exactly one path reads a word to its end. It is searched with the longest
+token first. As each prefix of a word has one valid sequence too, a place from which no step
+leads on is never entered again. Steps are judged when first met and then kept.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpstat.llm.chunks import PATTERN, ChunkCodes
+from chirpstat.llm.chunks import LONGEST, PATTERN, ChunkCodes
 from chirpstat.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
-MOST_STATES = 400_000
+MOST_STEPS = 800_000  # judged steps that a process remembers
+MOST_WORDS = 400_000  # words whose ids a process remembers
 RENEWED_AFTER = 40_000_000  # characters that a codec encodes before its process starts a new one, to free its tables
 
 
@@ -56,19 +57,16 @@ def merges(word: bytes, ranks: dict[bytes, int]) -> Iterator[tuple[int, list[byt
 
 
 class Transducer:
-    """Encodes words; a state is a set of (bytes read since, tokens before them)."""
+    """Encodes words; its states are the tokens, and -1 before the first."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens, self.never = ranks, {i: t for t, i in ranks.items()}, len(ranks) + 1
         self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
+        # The next shorter token that each one begins with, or -1.
+        self.shorter = {i: next((ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ranks), -1) for t, i in ranks.items()}
+        self.sizes = {i: len(t) for t, i in ranks.items()}
         self.edges: dict[int, tuple[list, list]] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        start = ((b"", (-1,)),)
-        self.states, self.numbers = [start], {start: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.fits: dict[int, bool] = {}
 
     def _edge(self, token: int) -> tuple[list, list]:
         """First and last part of a token while it is merged, each with the rank that ends it."""
@@ -87,10 +85,9 @@ class Transducer:
 
         Merges happen in order of rank, and of equal ones the left first.
         """
-        known = self.fits.get((left, right))
-        if known is not None or left < 0:
-            return left < 0 or known
-        if len(self.fits) >= 2 * MOST_STATES:
+        if left < 0:
+            return True
+        if len(self.fits) >= MOST_STEPS:
             self.fits.clear()
         ends, begins, i, j, known = self._edge(left)[1], self._edge(right)[0], 0, 0, None
         while known is None:
@@ -102,43 +99,38 @@ class Transducer:
                 known = True
             else:
                 i, j = i + (a_until <= b_until), j + (b_until <= a_until)
-        self.fits[left, right] = known
+        self.fits[left << 32 | right] = known
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        live, whole, one, ranks, starts = [], None, bytes((byte,)), self.ranks, self.starts
-        for read, path in self.states[state]:
-            read += one
-            if whole is None and read in ranks and self._pair(path[-1], token := ranks[read]):
-                whole = (*path, token)
-            if read in starts:
-                live.append((read, path))
-        live.append((b"", whole))
-        first = live[0][1]
-        shared = min([len(path) for _, path in live])
-        while shared > 1 and any([path[:shared] != first[:shared] for _, path in live]):
-            shared -= 1
-        if shared > 1:
-            live = [(read, path[shared - 1:]) for read, path in live]
-        after = tuple(live)
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-        step = self.steps[state << 8 | byte] = number, first[1:shared]
-        return step
+    def _longest(self, word: bytes, at: int) -> int:
+        """The longest token that the word continues with."""
+        end, starts, ranks = at + 1, self.starts, self.ranks
+        while end < len(word) and word[at:end] in starts:
+            end += 1
+        while end > at + 1 and word[at:end] not in ranks:
+            end -= 1
+        return ranks[word[at:end]]
 
     def encode(self, word: bytes) -> Sequence[int]:
         """Token ids of one match of the split pattern."""
         if word in self.ranks:
             return (self.ranks[word],)
-        if len(self.states) > MOST_STATES:
-            self._forget()
-        state, out, known = 0, [], self.steps.get
-        for byte in word:
-            state, done = known(state << 8 | byte) or self._step(state, byte)
-            if done:
-                out += done
-        out += self.states[state][-1][1][1:]
+        known, sizes, shorter = self.fits.get, self.sizes, self.shorter
+        at, last, out, closed = 0, -1, [], set()
+        while at < len(word):
+            token = self._longest(word, at)
+            while True:
+                if token < 0:  # no way on from here: take the step before back
+                    closed.add(at)
+                    token = out.pop()
+                    at, last = at - sizes[token], out[-1] if out else -1
+                elif at + sizes[token] not in closed:
+                    fits = known(last << 32 | token)
+                    if fits or fits is None and self._pair(last, token):
+                        break
+                token = shorter[token]
+            out.append(token)
+            at, last = at + sizes[token], token
         return out
 
 
@@ -155,6 +147,31 @@ def _joined(table: tuple[np.ndarray, np.ndarray, np.ndarray], ids: np.ndarray) -
     return data[np.repeat(starts[ids] - np.cumsum(size) + size, size) + np.arange(size.sum())].tobytes()
 
 
+class WordCodes(dict):
+    """Ids of words as packed unsigned 32-bit numbers, made on first use and forgotten when there are too many.
+
+    New chunks of a text mostly consist of known words and marks.
+    """
+
+    def __init__(self, encode: Callable[[bytes], Sequence[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        code = array("I", self.encode(word.encode())).tobytes()
+        if len(word) <= LONGEST:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = code
+        return code
+
+
+def _numerals(most: int) -> np.ndarray:
+    """A space and the decimal digits of every number up to ``most``, one row each, filled up with zero bytes."""
+    wide = np.array([b" %d" % i for i in range(most + 1)])
+    return wide.view(np.uint8).reshape(len(wide), -1)
+
+
 class Codec:
     """Encodes and decodes whole texts with one vocabulary."""
 
@@ -162,9 +179,8 @@ class Codec:
         transducer, split = Transducer(read_ranks(path)), regex.compile(PATTERN)
         last, self.encoded = max(transducer.tokens), 0
         self.tokens = _spans([transducer.tokens.get(i, b"") for i in range(last + 1)])
-        self.numerals = _spans([b" %d" % i for i in range(last + 1)])
-        self.chunks = ChunkCodes(lambda text: array(
-            "I", [i for word in split.findall(text) for i in transducer.encode(word.encode())]).tobytes())
+        self.numerals, self.words = _numerals(last), WordCodes(transducer.encode)
+        self.chunks = ChunkCodes(lambda text: b"".join(map(self.words.__getitem__, split.findall(text))))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text."""
@@ -184,7 +200,8 @@ class Codec:
 
     def written(self, ids: np.ndarray) -> bytes:
         """The ids as decimal numbers with single spaces between."""
-        return _joined(self.numerals, ids)[1:]
+        digits = self.numerals[ids].ravel()
+        return digits[digits != 0].tobytes()[1:]
 
 
 @lru_cache(maxsize=1)

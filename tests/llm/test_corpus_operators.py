@@ -238,6 +238,19 @@ def test_packing_holds_every_id_once(docs, rows):
 ODD_TEXTS = ["", "  a  b \n\n c", "don't 's ", "a　b 12 34 ééé 😀😀 日本語", "<|endoftext|> hi", "x" * 500, " " * 50 + "q", "\x1c \x85 \x00"]
 
 
+def test_new_words_of_known_parts_need_no_new_tables():
+    ranks, rng = byte_bpe.read_ranks(os.path.join(TOKENIZERS, byte_bpe.RANKS)), random.Random(8)
+    transducer, plain = byte_bpe.Transducer(ranks), tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    kept = []
+    for _ in range(2):
+        for _ in range(4000):  # made-up words
+            word = "".join(rng.choices(("tion", "er", "shr", "ble", "verp", "ón"), k=7))
+            assert list(transducer.encode(word.encode())) == plain.encode_ordinary(word)
+        kept.append(sum(len(table) for table in vars(transducer).values() if hasattr(table, "__len__")))
+    assert kept[1] - kept[0] < 100
+
+
+
 def test_encoding_equals_the_library_and_reads_back(spark):
     path = os.path.join(TOKENIZERS, byte_bpe.RANKS)
     codec = byte_bpe.Codec(path)
