@@ -41,34 +41,51 @@ PERCENT = 80
 SPARE = 8  # for so many parts in which linked sets may differ there is one more,
 LEAST_SPARE = 16  # but small sets get as many more as they may differ in, up to this number
 TASK_SETS = 2048  # sets that one task compares with one another
-REMEMBERED = 100_000  # words whose hashes a task remembers
 SENT_KEYS = 1 << 18  # keys in a batch
 SENT_MEMBERS = 1 << 18  # members up to this number are sent to all tasks, to pick their texts before a shuffle
 
 _ODD = np.random.default_rng(5).integers(1, 1 << 62, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class _WordHashes(dict):
-    """64-bit hashes by word."""
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BYTES = np.where(_BLANK, np.uint64(0), np.random.default_rng(7).integers(1, 1 << 62, 256, np.uint64) * np.uint64(2) + np.uint64(1))
+_NEAR = 1 << 12  # places in a word whose factors are kept
+_PLACES = np.multiply.accumulate(np.full(_NEAR, _ODD[4]))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        h = self[word] = xxhash.xxh3_64_intdigest(word)
-        return h
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of a text's words, in order.
+
+    A hash adds up the word's bytes, each times a factor for its place in the word, so all words of
+    a text are hashed together.
+    """
+    data = np.frombuffer(text, np.uint8)
+    blank = _BLANK[data]
+    starts = np.flatnonzero(~blank & np.append(True, blank[:-1])) if len(data) else np.empty(0, np.int64)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    data, starts = data[starts[0]:], starts - starts[0]
+    sizes = np.diff(starts, append=len(data))
+    place = np.arange(len(data)) - np.repeat(starts, sizes)
+    factors = _PLACES[place & (_NEAR - 1)]
+    if sizes.max() > _NEAR:
+        factors *= _PLACES[-1] ** (place // _NEAR).astype(np.uint64)
+    return mix(np.add.reduceat(_BYTES[data] * factors, starts))
 
-def shingles(text: bytes, hashes: dict[bytes, int], size: int = SHINGLE) -> np.ndarray:
+
+def shingles(text: bytes, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles."""
-    words = text.lower().split()
-    size = min(size, len(words))
+    h = word_hashes(text.lower())
+    size = min(size, len(h))
     if not size:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+        return h
     total = np.full(len(h) - size + 1, size, np.uint64)
     for i in range(size):
-        total = mix(total * _ODD[i % 64] + h[i:len(h) - size + 1 + i])
-    return np.unique(total)
+        total *= _ODD[0]
+        total += h[i:len(h) - size + 1 + i]
+    total = mix(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def _classes(percent: int, most: int = 1 << 40) -> np.ndarray:
@@ -109,9 +126,8 @@ def _node(tokens: np.ndarray) -> int:
 
 def _prints(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            sets = ((len(s), _node(s) if len(s) else None) for s in (shingles(t.as_py() or b"", hashes, size) for t in batch.column("text")))
+            sets = ((len(s), _node(s) if len(s) else None) for s in (shingles(t.as_py() or b"", size) for t in batch.column("text")))
             counts, nodes = zip(*sets) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())],
                                              names=["_key", "doc_id", "n_shingles", "node"])
@@ -123,7 +139,7 @@ def _prints(size: int):
 def _keys(size: int, percent: int):
     """Rows of ``unit`` (a set's number, with the size class in the last bit), ``common`` and ``key``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, classes, rows, held = _WordHashes(), _classes(percent), [], 0
+        classes, rows, held = _classes(percent), [], 0
 
         def sent() -> pa.RecordBatch:
             units, common, keys = zip(*rows)
@@ -133,7 +149,7 @@ def _keys(size: int, percent: int):
 
         for batch in batches:
             for text in batch.column("text"):
-                tokens = shingles(text.as_py() or b"", hashes, size)
+                tokens = shingles(text.as_py() or b"", size)
                 if len(tokens):
                     node = _node(tokens)
                     rows += [(node | side, common, keys) for side, (common, keys) in enumerate(part_keys(tokens, classes, percent))]
@@ -150,10 +166,10 @@ def _keys(size: int, percent: int):
 
 def _links(size: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, unpress, found = _WordHashes(), zstd.ZstdDecompressor(), []
+        unpress, found = zstd.ZstdDecompressor(), []
         for _, group in rows.groupby("group"):
             nodes = group["node"].to_numpy()
-            sets = [shingles(unpress.decompress(t), hashes, size) for t in group["_text"]]
+            sets = [shingles(unpress.decompress(t), size) for t in group["_text"]]
             found += [(nodes[i], nodes[j]) for i, j in TokenGroups(sets).links(percent)]
         return pd.DataFrame(found, columns=["a", "b"])
 

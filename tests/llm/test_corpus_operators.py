@@ -82,6 +82,14 @@ def _shingles(text: str | None, size: int) -> frozenset:
     return frozenset(tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1))))
 
 
+def test_words_of_a_text_are_hashed_together():
+    words = [b"a", b"b", b"ab", b"ba", b"a\x00", b"\x00a", "\u00e9".encode(), b"x" * 4096, b"x" * 4097, b"x" * 9000, b"y" + b"x" * 8999, b"x" * 8999 + b"y"]
+    alone = [int(near_duplicates.word_hashes(w)[0]) for w in words]
+    assert len(set(alone)) == len(words)
+    assert near_duplicates.word_hashes(b"\n " + b" \x0b\t".join(words + words) + b"\r").tolist() == alone + alone
+    assert not len(near_duplicates.word_hashes(b"")) and not len(near_duplicates.word_hashes(b" \n\x0c"))
+
+
 @pytest.mark.parametrize("size, percent, task_sets", [(3, 90, 2048), (3, 90, 1), (5, 80, 2048)])
 def test_near_duplicates_match_all_pairs(docs, rows, size, percent, task_sets):
     sets = [_shingles(r[1], size) for r in rows]
