@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +15,35 @@ from chirpstat.session import fresh_dir
 # Horizontal and vertical white space that separates words: space, tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+BATCH_ROWS = 1000  # rows that a Python task works on at a time
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and several wait beside the ones at work. What their
+    allocators keep for later would add up to more than the tasks need.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def lean(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that gets its rows in small batches and leaves no memory taken."""
+    def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_ROWS):
+                yield batch.slice(at, BATCH_ROWS)
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(small(batches))
+        return_memory()
+
+    return run
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.

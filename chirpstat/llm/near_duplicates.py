@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpstat.llm.anchors import mix
-from chirpstat.llm.common import carried, restored, row_key, stored
+from chirpstat.llm.common import carried, lean, restored, return_memory, row_key, stored
 from chirpstat.llm.components import connected_components
 from chirpstat.llm.substring_dedup import squeezed
 from chirpstat.llm.token_groups import TokenGroups
@@ -125,19 +125,20 @@ def _node(tokens: np.ndarray) -> int:
 
 
 def _prints(size: int):
+    @lean
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = ((len(s), _node(s) if len(s) else None) for s in (shingles(t.as_py() or b"", size) for t in batch.column("text")))
             counts, nodes = zip(*sets) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())],
                                              names=["_key", "doc_id", "n_shingles", "node"])
-        pa.default_memory_pool().release_unused()
 
     return run
 
 
 def _keys(size: int, percent: int):
     """Rows of ``unit`` (a set's number, with the size class in the last bit), ``common`` and ``key``."""
+    @lean
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, rows, held = _classes(percent), [], 0
 
@@ -159,7 +160,6 @@ def _keys(size: int, percent: int):
                     rows, held = [], 0
         if rows:
             yield sent()
-        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -171,6 +171,7 @@ def _links(size: int, percent: int):
             nodes = group["node"].to_numpy()
             sets = [shingles(unpress.decompress(t), size) for t in group["_text"]]
             found += [(nodes[i], nodes[j]) for i, j in TokenGroups(sets).links(percent)]
+        return_memory()
         return pd.DataFrame(found, columns=["a", "b"])
 
     return run

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpstat.llm.chunks import PATTERN, ChunkCodes
-from chirpstat.llm.common import stored
+from chirpstat.llm.common import lean, stored
 from chirpstat.sources.tables import read_table
 
 SEQUENCE = 2048
@@ -74,6 +74,7 @@ def _byte_letters(alphabet: list[str]) -> dict[int, str]:
 
 
 def _tokenise(path: str) -> Callable:
+    @lean
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, at = encoder(path), TaskContext.get().partitionId(), 0
         end = np.array([END_OF_TEXT], "<u4").tobytes()
@@ -90,6 +91,7 @@ def _tokenise(path: str) -> Callable:
 
 
 def _cut(length: int) -> Callable:
+    @lean
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []

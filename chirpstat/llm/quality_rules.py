@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from chirpstat.llm.common import carried, restored, row_key, stored
+from chirpstat.llm.common import carried, lean, restored, row_key, stored
 from chirpstat.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -73,6 +73,7 @@ def text_statistics(text: bytes | None) -> tuple:
             len(lines) - len(set(lines)), repeated_words(words), list(sizes), list(sizes.values()), digest)
 
 
+@lean
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64()]
     for batch in batches:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from chirpstat.llm.anchors import SPAN, anchored_runs
-from chirpstat.llm.common import carried, restored, row_key, stored
+from chirpstat.llm.common import carried, lean, restored, return_memory, row_key, stored
 from chirpstat.llm.suffix_sort import repeated_passages
 from chirpstat.sources.tables import read_table
 
@@ -38,6 +38,7 @@ BLOCK_BYTES = 4 << 20  # most text whose suffixes one task sorts together
 CROWDED = 20_000  # runs of one anchor beyond which its passages are counted instead
 
 
+@lean
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [anchored_runs(t.as_py()) for t in batch.column("text")]
@@ -49,7 +50,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _squeezed(texts: pa.Array) -> pa.Array:
     press = zstd.ZstdCompressor(level=3)
-    return pa.array([press.compress(t.as_py() or b"") for t in texts], pa.binary())
+    out = pa.array([press.compress(t.as_py() or b"") for t in texts], pa.binary())
+    return_memory()
+    return out
 
 
 def squeezed(text: Column) -> Column:
@@ -57,6 +60,7 @@ def squeezed(text: Column) -> Column:
     return F.arrow_udf(_squeezed, BinaryType())(text.cast("binary"))
 
 
+@lean
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of wanted runs, out of their documents' texts."""
     unpress = zstd.ZstdDecompressor()
@@ -84,9 +88,11 @@ def _sort_block(pieces: pd.DataFrame) -> pd.DataFrame:
     rows = [(anchor, whole, *stretch)
             for anchor, whole, own in zip(pieces["anchor"], pieces["whole"], np.split(marks, np.cumsum(counts)[:-1]))
             for stretch in _stretches(own)]
+    return_memory()
     return pd.DataFrame(rows, columns=["anchor", "whole", "skip", "size"])
 
 
+@lean
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The digest of every passage of the pieces."""
     for batch in batches:
@@ -142,14 +148,18 @@ def _trim(texts: pa.Array, spans: pa.Array) -> pa.Array:
         gone = np.cumsum(edges[:-1]) > 0
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         rows.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": len(_stretches(gone))})
-    return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    out = pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+    rows.clear()
+    return_memory()
+    return out
 
 
 def trimmed(docs: DataFrame) -> DataFrame:
     """Carried rows without their text, and ``out``: ``kept`` bytes, ``n_removed``, ``n_spans``."""
     packed = carried(docs).select("_key", squeezed(F.col("_row.text")).alias("_text"),
                                   F.struct(*(F.col(f"_row.`{c}`") for c in docs.columns if c != "text")).alias("_row"))
-    trim = F.arrow_udf(_trim, "kept binary, n_removed bigint, n_spans bigint")
+    # Otherwise a filter on the result would trim every text a second time, in another Python worker.
+    trim = F.arrow_udf(_trim, "kept binary, n_removed bigint, n_spans bigint").asNondeterministic()
     return packed.join(repeated_spans(docs), "_key", "left").select("_row", trim("_text", "spans").alias("out"))
 
 

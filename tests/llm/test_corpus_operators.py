@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -15,6 +16,7 @@ import corpus_pipeline
 from chirpstat.llm import (byte_bpe, chat_format, compression_quality, line_dedup, near_duplicates, packing, projected_neighbours,
                            quality_rules, substring_dedup, url_filter)
 from chirpstat.llm.chunks import PATTERN
+from chirpstat.llm.common import BATCH_ROWS
 from chirpstat.llm.suffix_sort import repeated_passages
 from chirpstat.llm.token_groups import TokenGroups
 
@@ -66,6 +68,20 @@ def test_repeated_passages_are_removed_everywhere(docs, rows, monkeypatch, crowd
     assert sorted(got) == sorted(_expected_remainder([r[1] for r in rows]))
 
 
+def test_texts_are_trimmed_once_where_the_result_is_filtered(docs):
+    plan = substring_dedup.drop_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython [_trim") == 1
+
+
+def test_tasks_hold_the_results_of_few_rows_at_a_time():
+    n = 2 * BATCH_ROWS + 1
+    piece = bytes(range(97, 122)) * 9
+    pieces = pa.RecordBatch.from_pydict({"anchor": list(range(n)), "whole": [0] * n, "count": [2] * n, "piece": [piece] * n})
+    made = list(substring_dedup._passages(iter([pieces])))
+    assert [b.num_rows for b in made] == [2 * BATCH_ROWS, 2 * BATCH_ROWS, 2]
+    assert [x for b in made for x in b.column("anchor").to_pylist()] == [i for i in range(n) for _ in range(2)]
+
+
 def test_suffix_order_finds_every_repeat():
     rng = random.Random(3)
     for _ in range(100):
